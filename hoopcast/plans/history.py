@@ -110,17 +110,18 @@ def season_last_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def snapshot_means(mirrored: DataFrame) -> DataFrame:
+def snapshot_means(mirrored: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """Each team's means over all its rows of a season (rows without a day
-    count too)."""
+    count too), per ``keys`` (default: season)."""
+    keys = keys or ["season"]
     aggs = [F.avg(f"t1_{s}").alias(f"t1_{s}mean") for s in OWN_MEAN_STATS]
     aggs.append(F.avg("pointdiff").alias("t1_pointdiffmean"))
     aggs += [F.avg(f"t2_{s}").alias(f"t1_opponent_{s}mean") for s in OPP_MEAN_STATS]
     return (
         mirrored.where(F.col("t1_teamid").isNotNull())
-        .groupBy("season", "t1_teamid")
+        .groupBy(*keys, "t1_teamid")
         .agg(*aggs)
-        .select("season", "t1_teamid", *mean_names("t1"))
+        .select(*keys, "t1_teamid", *mean_names("t1"))
     )
 
 
@@ -134,17 +135,19 @@ def season_means_snapshot(
     return snapshot_means(mirrored)
 
 
-def closing_form(mirrored: DataFrame, days: int = feat.RECENT_DAYS) -> DataFrame:
+def closing_form(mirrored: DataFrame, days: int = feat.RECENT_DAYS, keys: list[str] | None = None) -> DataFrame:
     """Share of games won over the season's last ``days`` + 1 days, counted
-    back from the last game day of the whole season (not the team's own)."""
-    last = mirrored.groupBy("season").agg(F.max("daynum").alias("last_day"))
-    # One row per season: a size bounded by the calendar, safe to broadcast.
-    window = mirrored.join(F.broadcast(last), "season").where(
+    back from the last game day of the whole season (not the team's own), per
+    ``keys`` (default: season)."""
+    keys = keys or ["season"]
+    last = mirrored.groupBy(*keys).agg(F.max("daynum").alias("last_day"))
+    # One row per season (and gender): bounded by the calendar, safe to broadcast.
+    window = mirrored.join(F.broadcast(last), keys).where(
         (F.col("daynum") >= F.col("last_day") - days) & (F.col("daynum") <= F.col("last_day"))
     )
     return (
         window.where(F.col("t1_teamid").isNotNull())
-        .groupBy("season", "t1_teamid")
+        .groupBy(*keys, "t1_teamid")
         .agg(F.avg(win_flag("pointdiff").cast("double")).alias("win_ratio_14d"))
     )
 
