@@ -211,3 +211,22 @@ def stream_training_refresh(spark: SparkSession, tables_dir: str, gender: str =
     """Stream results into the notebook training table."""
     return training_refresh_stream(spark, tables_dir, gender, base=fresh_path(spark, "stream_training_refresh"),
                                    file_glob="game_results.parquet")
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB): a stream's final table equals the batch result.
+
+
+def _season_means_sql() -> str:
+    from hoopcast.plans.history import MIRROR_SQL
+    from hoopcast.schemas import OPP_MEAN_STATS, OWN_MEAN_STATS
+
+    own = ", ".join(f"AVG(t1_{s})::DOUBLE AS t1_{s}mean" for s in OWN_MEAN_STATS)
+    opp = ", ".join(f"AVG(t2_{s})::DOUBLE AS t1_opponent_{s}mean" for s in OPP_MEAN_STATS)
+    return f"""
+SELECT season, t1_teamid, count(*) AS games, {own}, AVG(pointdiff)::DOUBLE AS t1_pointdiffmean, {opp}
+FROM ({MIRROR_SQL}) WHERE gender = 'M' AND t1_teamid IS NOT NULL GROUP BY season, t1_teamid
+"""
+
+
+STREAM_SEASON_MEANS_SQL = _season_means_sql()

@@ -1,4 +1,5 @@
 import os
+import tempfile
 
 import pytest
 from pyspark.sql import SparkSession
@@ -11,11 +12,15 @@ def spark():
         .appName("hoopcast-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
+        .config("spark.driver.memory", "4g")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
+    if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getCheckpointDir():
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="hoopcast-test-checkpoints-"))
     yield session
 
 
@@ -30,5 +35,10 @@ def sf001(data_root):
 
 
 @pytest.fixture(scope="session")
-def sf01(data_root):
-    return os.path.join(data_root, "sf0.01")
+def odd(data_root):
+    return os.path.join(data_root, "odd")
+
+
+@pytest.fixture()
+def scratch():
+    return tempfile.mkdtemp(prefix="hoopcast-test-")
