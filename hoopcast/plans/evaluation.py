@@ -1,4 +1,4 @@
-"""Summaries of the point-margin label over the notebook training table."""
+"""Summaries of the point-margin label over the tournament model's training table."""
 
 from __future__ import annotations
 

@@ -1,5 +1,5 @@
 """Jobs over the per-team box-score feed: loading, conversion to the results
-layout, the scripts' training table and what is derived from it."""
+layout, the daily model's training table and what is derived from it."""
 
 from __future__ import annotations
 
@@ -67,7 +67,7 @@ def boxscore_game_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def feed_training(spark: SparkSession, tables_dir: str, open_ended: bool = True) -> DataFrame:
-    """The scripts' point-in-time training table from the feed (not written):
+    """The daily model's point-in-time training table from the feed (not written):
     mirrored feed results keyed by game, season-to-date means and, by default,
     the open-ended win ratio."""
     mirrored = mirror_results(feed_results(spark, tables_dir))
@@ -77,7 +77,7 @@ def feed_training(spark: SparkSession, tables_dir: str, open_ended: bool = True)
 def build_training_data(
     spark: SparkSession, tables_dir: str, open_ended: bool = True, out_dir: str | None = None
 ) -> DataFrame:
-    """The scripts' feature job. Writes the feed-derived results table, the
+    """The daily model's feature job. Writes the feed-derived results table, the
     mirrored table and the training table (partitioned by season), each
     replaced on rerun, and returns the training table.
 
@@ -129,7 +129,7 @@ def team_features_as_of(
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) over the source tables registered as views.
+# Expected results stated in SQL (DuckDB) over the source tables registered as views.
 
 _PIVOT_SIDES = [("teamid", "team_id"), ("score", "team_score")] + [(s, FEED_STAT_COLUMNS[s]) for s in BOX_STATS]
 

@@ -1,11 +1,11 @@
-"""Model-backed jobs: the scripts' daily spread model and the notebook's
-tournament probabilities.
+"""Model-backed jobs: the daily spread model and the tournament
+probability model.
 
-Scripts: model inputs from the feed's training table (day >= 90) train a
+Daily model: inputs from the feed's training table (day >= 90) train a
 three-member boosted margin model (CV with up to 800 rounds), which scores a
 date's scheduled games as the home team's expected margin.
 
-Notebook: per gender, the results-based training table (day >= 70) is
+Tournament model: per gender, the results-based training table (day >= 70) is
 cross-validated with up to 3,000 rounds; out-of-fold margins fit one cubic
 calibrator per repeat; members refitted on all rows score every tournament
 pair; calibrated probabilities feed the bracket sampler.
@@ -33,8 +33,8 @@ OOF_CLIP = {"M": 25.0, "W": 30.0}
 PAIR_MARGIN_CLIP = {"M": 19.0, "W": 23.0}
 
 
-def script_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The scripts' model inputs and label."""
+def daily_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The daily model's inputs and label."""
     return model_inputs_from(feed_training(spark, tables_dir))
 
 
@@ -45,31 +45,31 @@ def fold_assignment(spark: SparkSession, tables_dir: str, gender: str = "M", see
     return md.assign_folds(rows, seed=seed).select(*ID_COLUMNS, "repeat", "fold")
 
 
-def _script_curves(spark: SparkSession, tables_dir: str) -> DataFrame:
-    rows = md.model_rows(script_rows(spark, tables_dir))
-    settings = f"{md.SCRIPT_MAX_ROUNDS}|{md.PATIENCE}|0|{md.TREE_SETTINGS}"
+def _daily_curves(spark: SparkSession, tables_dir: str) -> DataFrame:
+    rows = md.model_rows(daily_rows(spark, tables_dir))
+    settings = f"{md.DAILY_MAX_ROUNDS}|{md.PATIENCE}|0|{md.TREE_SETTINGS}"
     path = f"{md.registry_root(spark)}/{md.data_key(rows, settings)}/cv_curves"
-    return md.cached(spark, path, lambda: md.cross_validation(rows, md.SCRIPT_MAX_ROUNDS)[0])
+    return md.cached(spark, path, lambda: md.cross_validation(rows, md.DAILY_MAX_ROUNDS)[0])
 
 
 def cross_validation_curves(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Held-out MAE per repeat, fold and round of the scripts' margin model."""
-    return _script_curves(spark, tables_dir).select("repeat", "fold", "round", "mae")
+    """Held-out MAE per repeat, fold and round of the daily margin model."""
+    return _daily_curves(spark, tables_dir).select("repeat", "fold", "round", "mae")
 
 
 def cv_round_selection(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each repeat's best round, its MAE and the refit round count."""
-    return md.select_rounds(_script_curves(spark, tables_dir))
+    return md.select_rounds(_daily_curves(spark, tables_dir))
 
 
 def train_margin_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cross-validate, fit and save three members under one run id, and log
     one training_runs row per member."""
-    return md.train_ensemble(spark, script_rows(spark, tables_dir))
+    return md.train_ensemble(spark, daily_rows(spark, tables_dir))
 
 
 def _score_games(spark: SparkSession, tables_dir: str, features: DataFrame, model_id: str | None) -> DataFrame:
-    members = md.latest_members(spark, script_rows(spark, tables_dir), model_id=model_id)
+    members = md.latest_members(spark, daily_rows(spark, tables_dir), model_id=model_id)
     scored = md.predict_members(features, members)
     return scored.withColumn("pred_spread", metrics.ensemble_mean([f"pred_{i}" for i in range(len(members))]))
 
@@ -115,26 +115,26 @@ def backtest_daily_spreads(spark: SparkSession, tables_dir: str, season: int = s
 
 
 # ---------------------------------------------------------------------------
-# Notebook
+# Tournament model
 
 
-def notebook_rows(spark: SparkSession, tables_dir: str, gender: str) -> DataFrame:
+def tournament_rows(spark: SparkSession, tables_dir: str, gender: str) -> DataFrame:
     return md.model_rows(labelled(create_training_data(spark, tables_dir, gender)), keep=ID_COLUMNS)
 
 
-def _notebook_key(rows: DataFrame) -> str:
-    return md.data_key(rows, f"{md.NOTEBOOK_MAX_ROUNDS}|{md.PATIENCE}|0|{md.TREE_SETTINGS}")
+def _tournament_key(rows: DataFrame) -> str:
+    return md.data_key(rows, f"{md.TOURNAMENT_MAX_ROUNDS}|{md.PATIENCE}|0|{md.TREE_SETTINGS}")
 
 
-def _notebook_curves(spark: SparkSession, rows: DataFrame, key: str) -> DataFrame:
+def _tournament_curves(spark: SparkSession, rows: DataFrame, key: str) -> DataFrame:
     path = f"{md.registry_root(spark)}/{key}/cv_curves"
-    return md.cached(spark, path, lambda: md.cross_validation(rows, md.NOTEBOOK_MAX_ROUNDS)[0])
+    return md.cached(spark, path, lambda: md.cross_validation(rows, md.TOURNAMENT_MAX_ROUNDS)[0])
 
 
 def _oof(spark: SparkSession, rows: DataFrame, gender: str, key: str) -> DataFrame:
     from concurrent.futures import ThreadPoolExecutor
 
-    best = {r["repeat"]: r["best_round"] for r in md.select_rounds(_notebook_curves(spark, rows, key)).collect()}
+    best = {r["repeat"]: r["best_round"] for r in md.select_rounds(_tournament_curves(spark, rows, key)).collect()}
     folded = md._prepared(md.assign_folds(rows))
 
     def one(task):
@@ -157,8 +157,8 @@ def _oof(spark: SparkSession, rows: DataFrame, gender: str, key: str) -> DataFra
 def out_of_fold_predictions(spark: SparkSession, tables_dir: str, gender: str = "M") -> DataFrame:
     """Each training row's clipped margin from the fold model that did not
     see it, for three repeats."""
-    rows = notebook_rows(spark, tables_dir, gender)
-    key = _notebook_key(rows)
+    rows = tournament_rows(spark, tables_dir, gender)
+    key = _tournament_key(rows)
     path = f"{md.registry_root(spark)}/{key}/oof"
     return md.cached(spark, path, lambda: _oof(spark, rows, gender, key)).select(
         *ID_COLUMNS, "label", "repeat", "pred"
@@ -183,9 +183,9 @@ def fit_calibrators(spark: SparkSession, tables_dir: str, gender: str = "M") ->
 
 
 def _pair_probabilities(spark: SparkSession, tables_dir: str, gender: str) -> DataFrame:
-    rows = notebook_rows(spark, tables_dir, gender)
-    key = _notebook_key(rows)
-    chosen = md.select_rounds(_notebook_curves(spark, rows, key)).collect()
+    rows = tournament_rows(spark, tables_dir, gender)
+    key = _tournament_key(rows)
+    chosen = md.select_rounds(_tournament_curves(spark, rows, key)).collect()
     members = []
     for c in sorted(chosen, key=lambda c: c["repeat"]):
         path = f"{md.registry_root(spark)}/{key}/members/member_{c['repeat']}"
@@ -271,7 +271,7 @@ def daily_refresh(
     latest = runs.agg(F.max("trainingtimestamp")).first()[0] if runs is not None else None
     now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     if latest is None or now - latest > dt.timedelta(days=retrain_after_days):
-        trained = md.train_ensemble(spark, script_rows(spark, tables_dir))
+        trained = md.train_ensemble(spark, daily_rows(spark, tables_dir))
         location = trained.first()["filelocation"]
     else:
         location = runs.where(F.col("trainingtimestamp") == latest).first()["filelocation"]

@@ -1,5 +1,5 @@
 """Jobs over the historical results files: mirroring, game days, point-in-time
-features, the notebook training table and end-of-season snapshots.
+features, the tournament model's training table and end-of-season snapshots.
 
 Each job takes the session and the folder holding the source tables, plus its
 own parameters, and returns a DataFrame. The ``*_SQL`` constants state the same
@@ -78,7 +78,7 @@ def recent_form_14d(spark: SparkSession, tables_dir: str, gender: str = "M") ->
 
 def recent_form_open_ended(spark: SparkSession, tables_dir: str, gender: str = "M") -> DataFrame:
     """Per team and game day, the share of games won from d-14 to the season's
-    end, including the day itself (the scripts' definition)."""
+    end, including the day itself (the daily model's definition)."""
     return feat.win_ratio_14d(mirrored_results(spark, tables_dir, gender), open_ended=True)
 
 
@@ -89,7 +89,7 @@ def create_training_data(
     min_day: int = 70,
     seasons: list[int] | None = None,
 ) -> DataFrame:
-    """The notebook's training table for one gender: both phases, the gender's
+    """The tournament model's training table for one gender: both phases, the gender's
     training seasons, point-in-time means and the 14-day win ratio computed
     over all days, then only days >= ``min_day`` kept."""
     results = select_seasons(
@@ -163,7 +163,7 @@ def closing_form_14d(
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) over the source tables registered as views.
+# Expected results stated in SQL (DuckDB) over the source tables registered as views.
 
 
 def _mirror_select(t1: str, t2: str, sign: str) -> str:

@@ -96,7 +96,7 @@ def initialize_datasets(spark: SparkSession, tables_dir: str, warehouse: str | N
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) over the source tables registered as views.
+# Expected results stated in SQL (DuckDB) over the source tables registered as views.
 
 LOAD_GAME_RESULTS_SQL = """
 SELECT DISTINCT * FROM game_results

@@ -132,7 +132,7 @@ def feed_results_stream(spark: SparkSession, source: str, base: str | None = Non
 def training_refresh_stream(spark: SparkSession, source: str, gender: str = "M", min_day: int = 70,
                             base: str | None = None, files_per_trigger: int | None = None,
                             checkpoint: str | None = None, file_glob: str | None = None) -> DataFrame:
-    """Keep the notebook training table of one gender current from a stream
+    """Keep the tournament model's training table of one gender current from a stream
     of results files; returns the table after the available input."""
     base = base or table_path(spark, f"stream_training_refresh_{gender}")
     out_path = f"{base}/training"
@@ -208,13 +208,13 @@ def stream_season_means(spark: SparkSession, tables_dir: str, gender: str = "M")
 
 
 def stream_training_refresh(spark: SparkSession, tables_dir: str, gender: str = "M") -> DataFrame:
-    """Stream results into the notebook training table."""
+    """Stream results into the tournament model's training table."""
     return training_refresh_stream(spark, tables_dir, gender, base=fresh_path(spark, "stream_training_refresh"),
                                    file_glob="game_results.parquet")
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB): a stream's final table equals the batch result.
+# Expected results stated in SQL (DuckDB): a stream's final table equals the batch result.
 
 
 def _season_means_sql() -> str:
