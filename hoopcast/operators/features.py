@@ -102,20 +102,29 @@ def win_ratio_14d(mirrored: DataFrame, open_ended: bool = False) -> DataFrame:
 
 
 def attach_features(games: DataFrame, features: DataFrame, keys: list[str]) -> DataFrame:
-    """Left-join each side's team-day features to mirrored game rows: team 1's
-    row on (keys, t1_teamid, daynum) and team 2's on (keys, t2_teamid, daynum).
-    A game without history, or with a NULL team id, keeps NULL features."""
+    """Attach each side's team-day features to mirrored game rows. A game
+    without history, or with a NULL team id, keeps NULL features.
+
+    Team 1's features come from one left join on (keys, t1_teamid, daynum).
+    Team 2's features are team 1's features of the game's mirrored row, so
+    instead of a second join against the feature table they are read from the
+    partner row with a window keyed by the game (two rows per game; teams
+    playing each other twice on one day share the same day features, so
+    any partner row with the right team serves)."""
     feat_cols = mean_names("t1") + ["t1_win_ratio_14d"]
     t1 = features.select(*keys, "t1_teamid", "daynum", *feat_cols)
-    t2 = features.select(
-        *keys,
-        F.col("t1_teamid").alias("t2_teamid"),
-        "daynum",
-        *[F.col(c).alias("t2" + c[2:]) for c in feat_cols],
-    )
-    return games.join(t1, [*keys, "t1_teamid", "daynum"], "left").join(
-        t2, [*keys, "t2_teamid", "daynum"], "left"
+    with_t1 = games.join(t1, [*keys, "t1_teamid", "daynum"], "left")
+    pair = Window.partitionBy(*keys, "daynum", F.least("t1_teamid", "t2_teamid"), F.greatest("t1_teamid", "t2_teamid"))
+    own = F.struct(F.col("t1_teamid").alias("team"), F.struct(*feat_cols).alias("f"))
+    partner = (
+        F.when(F.col("t1_teamid") < F.col("t2_teamid"), F.max_by(own, F.col("t1_teamid")).over(pair))
+        .otherwise(F.min_by(own, F.col("t1_teamid")).over(pair))
     )
+    found = with_t1.withColumn("_partner", partner)
+    matched = F.col("_partner.team") == F.col("t2_teamid")
+    return found.withColumns(
+        {"t2" + c[2:]: F.when(matched, F.col(f"_partner.f.{c}")) for c in feat_cols}
+    ).drop("_partner")
 
 
 TRAINING_HEAD = ["season", "daynum", "location", "t1_teamid", "t1_score", "t2_teamid", "t2_score"]
