@@ -83,3 +83,13 @@ def reciprocal_results(game_results: DataFrame) -> DataFrame:
     """Historical results mirrored into team-perspective rows, reloads counted
     once."""
     return mirror_results(distinct_rows(game_results))
+
+
+def chronological(df: DataFrame) -> DataFrame:
+    """Rows ordered by season, then day."""
+    return df.orderBy("season", "daynum")
+
+
+def preview(df: DataFrame, order: list[str], n: int = 5) -> DataFrame:
+    """The first n rows in ``order`` (a top-n, not a sample)."""
+    return df.orderBy(*order).limit(n)

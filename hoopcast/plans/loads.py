@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from hoopcast.operators import tournament as tn
 from hoopcast.operators.games import distinct_rows
 from hoopcast.plans import feed, schedule
-from hoopcast.schemas import PREDICTIONS_DDL, TRAINING_RUNS_DDL, struct_of
+from hoopcast.schemas import PREDICTIONS_DDL, TRAINING_RUNS_DDL
 from hoopcast.session import table_path
-from hoopcast.sources.sinks import read_if_present, replace_table
+from hoopcast.sources.sinks import create_table, replace_table
 from hoopcast.sources.tables import read_game_results, read_tourney_seeds, read_tourney_slots
 
 
@@ -62,16 +62,6 @@ def load_tourney_slots(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def _ensure_table(spark: SparkSession, path: str, ddl: str) -> DataFrame:
-    """The table at ``path``, created empty with its schema when absent; an
-    existing table keeps its rows."""
-    existing = read_if_present(spark, path, ddl)
-    if existing is not None:
-        return existing
-    spark.createDataFrame([], struct_of(ddl)).write.mode("errorifexists").parquet(path)
-    return spark.read.schema(ddl).parquet(path)
-
-
 def initialize_datasets(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
     """Create the five typed tables and load the results files, the box-score
     feed and the schedule into them, replacing earlier loads. Returns one row
@@ -80,8 +70,8 @@ def initialize_datasets(spark: SparkSession, tables_dir: str, warehouse: str | N
     results = load_game_results(spark, tables_dir, f"{base}/game_results", f"{base}/game_results_quarantine")
     box = feed.load_team_boxscores(spark, tables_dir, out_path=f"{base}/team_boxscores")
     sched = schedule.load_game_schedule(spark, tables_dir, out_path=f"{base}/game_schedule")
-    runs = _ensure_table(spark, f"{base}/training_runs", TRAINING_RUNS_DDL)
-    preds = _ensure_table(spark, f"{base}/predictions", PREDICTIONS_DDL)
+    runs = create_table(spark, f"{base}/training_runs", TRAINING_RUNS_DDL)
+    preds = create_table(spark, f"{base}/predictions", PREDICTIONS_DDL)
     counts = [
         df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
         for name, df in [

@@ -53,3 +53,32 @@ def read_if_present(spark: SparkSession, path: str, schema: str | None = None) -
         return df
     except AnalysisException:
         return None
+
+
+def create_table(spark: SparkSession, path: str, ddl: str) -> DataFrame:
+    """Create an empty typed table at ``path`` unless one exists; an existing
+    table keeps its rows."""
+    existing = read_if_present(spark, path, ddl)
+    if existing is not None:
+        return existing
+    from pyspark.sql.types import StructType
+
+    spark.createDataFrame([], StructType.fromDDL(ddl)).write.mode("errorifexists").parquet(path)
+    return spark.read.schema(ddl).parquet(path)
+
+
+def append_by_name(df: DataFrame, path: str, ddl: str) -> None:
+    """Append rows to a typed table matching columns by name: columns the
+    frame lacks become NULL, extra columns are an error."""
+    from pyspark.sql import functions as F
+    from pyspark.sql.types import StructType
+
+    target = StructType.fromDDL(ddl)
+    extra = set(df.columns) - set(target.fieldNames())
+    if extra:
+        raise ValueError(f"columns not in the table: {sorted(extra)}")
+    cols = [
+        (F.col(f.name) if f.name in df.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+        for f in target.fields
+    ]
+    df.select(*cols).write.mode("append").parquet(path)
