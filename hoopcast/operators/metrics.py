@@ -4,7 +4,7 @@ Scored rows carry ``member`` (ensemble member or CV repeat), ``pred`` (the
 predicted margin), ``label`` (the actual margin) and ``won`` (label > 0).
 Everything here is an aggregate with a map-side combine, keyed by member and
 bucket or point, so it scales with the number of scored rows; the only Python
-is the handful of coefficients per member read back after each fit.
+is solving each member's 4x4 normal equations from its aggregated sums.
 """
 
 from __future__ import annotations
@@ -59,29 +59,28 @@ _SCALE = 25.0
 
 def fit_cubic(points: DataFrame) -> DataFrame:
     """Per member, the least-squares cubic p(x) = c0 + c1 x + c2 x^2 + c3 x^3
-    through the (pred, won) points, each weighing 1, fitted with MLlib's
-    normal-equation solver (one distributed pass building the 4x4 system).
-    Margins are divided by 25 first for conditioning, and the coefficients
-    scaled back. Fewer than four points give NULL coefficients."""
-    from pyspark.ml.feature import VectorAssembler
-    from pyspark.ml.regression import LinearRegression
+    through the (pred, won) points, each weighing 1.
+
+    One distributed aggregate builds each member's normal equations (power
+    sums of x up to x^6 and of x^k * won); only those eleven numbers per
+    member reach the driver, where the 4x4 system is solved. Margins are
+    divided by 25 first for conditioning and the coefficients scaled back.
+    Fewer than four points give NULL coefficients."""
+    import numpy as np
 
     spark = points.sparkSession
     x = F.col("pred") / F.lit(_SCALE)
-    design = VectorAssembler(inputCols=["x1", "x2", "x3"], outputCol="features").transform(
-        points.select("member", x.alias("x1"), F.pow(x, 2).alias("x2"), F.pow(x, 3).alias("x3"),
-                      F.col("won").cast("double").alias("y"))
-    )
-    counts = points.groupBy("member").agg(F.count(F.lit(1)).alias("n_points")).collect()
+    y = F.col("won").cast("double")
+    sums = [F.sum(F.pow(x, k)).alias(f"sx{k}") for k in range(7)]
+    sums += [F.sum(F.pow(x, k) * y).alias(f"sxy{k}") for k in range(4)]
     rows = []
-    for r in counts:
+    for r in points.groupBy("member").agg(F.count(F.lit(1)).alias("n_points"), *sums).collect():
         coef = [None] * 4
         if r["n_points"] >= 4:
-            lr = LinearRegression(featuresCol="features", labelCol="y", solver="normal", regParam=0.0,
-                                  fitIntercept=True, standardization=False)
-            model = lr.fit(design.where(F.col("member") == r["member"]))
-            raw = [model.intercept] + list(model.coefficients)
-            coef = [float(raw[k]) / _SCALE**k for k in range(4)]
+            a = np.array([[r[f"sx{i + j}"] for j in range(4)] for i in range(4)], dtype=float)
+            b = np.array([r[f"sxy{i}"] for i in range(4)], dtype=float)
+            z = np.linalg.solve(a, b)
+            coef = [float(z[k]) / _SCALE**k for k in range(4)]
         rows.append((r["member"], *coef, int(r["n_points"])))
     member_type = points.schema["member"].dataType.simpleString()
     schema = f"member {member_type}, c0 double, c1 double, c2 double, c3 double, n_points bigint"

@@ -151,7 +151,10 @@ def _oof(spark: SparkSession, rows: DataFrame, gender: str, key: str) -> DataFra
     for p in parts[1:]:
         out = out.unionByName(p)
     bound = OOF_CLIP[gender]
-    return out.withColumn("pred", clip("pred", -bound, bound))
+    # Scored once and written by the caller; the fold table is released after.
+    scored = out.withColumn("pred", clip("pred", -bound, bound)).checkpoint()
+    folded.unpersist()
+    return scored
 
 
 def out_of_fold_predictions(spark: SparkSession, tables_dir: str, gender: str = "M") -> DataFrame:
