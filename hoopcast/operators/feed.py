@@ -71,9 +71,12 @@ def feed_to_results(feed: DataFrame) -> DataFrame:
 
 
 def boxscore_anomalies(feed: DataFrame) -> DataFrame:
-    """Games whose distinct team rows are not exactly one winner and one loser."""
+    """Games whose distinct team rows are not exactly one winner and one loser.
+    One exchange by game serves both the de-duplication and the per-game
+    counts."""
     per_game = (
-        feed.dropDuplicates(["game_id", "team_id"])
+        feed.repartition("game_id")
+        .dropDuplicates(["game_id", "team_id"])
         .groupBy("game_id")
         .agg(
             F.count(F.lit(1)).alias("n_rows"),

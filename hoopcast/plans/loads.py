@@ -7,6 +7,7 @@ partitions), so a rerun never appends repeats, and any error fails the job.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,8 +37,13 @@ def load_game_results(
     path = out_path or table_path(spark, "game_results")
     qpath = quarantine_path or table_path(spark, "game_results_quarantine")
     columns = [c for c in rows.columns if c != "_valid"]
+    # Both writes read the same distinct rows; keep them instead of
+    # de-duplicating twice (lost blocks are recomputed from the lineage).
+    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     replace_table(rows.where(~F.col("_valid")).select(*columns), qpath)
-    return replace_table(rows.where(F.col("_valid")).select(*columns), path, ["season"])
+    loaded = replace_table(rows.where(F.col("_valid")).select(*columns), path, ["season"])
+    rows.unpersist()
+    return loaded
 
 
 def load_tourney_seeds(spark: SparkSession, tables_dir: str) -> DataFrame:
