@@ -141,7 +141,10 @@ def training_rows(
     """The point-in-time training table: each mirrored game row (with a day and
     a team 1) with both teams' features as of that day. The warm-up cut is
     applied after the windows, so early games still feed later features."""
-    games = mirrored.where(F.col("daynum").isNotNull() & F.col("t1_teamid").isNotNull())
+    keep = F.col("daynum").isNotNull() & F.col("t1_teamid").isNotNull()
+    for k in keys:
+        keep = keep & F.col(k).isNotNull()
+    games = mirrored.where(keep)
     features = team_day_features(games, keys, open_ended)
     rows = attach_features(games, features, keys)
     if min_day is not None:
