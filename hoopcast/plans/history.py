@@ -110,19 +110,46 @@ def season_last_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def snapshot_means(mirrored: DataFrame, keys: list[str] | None = None) -> DataFrame:
-    """Each team's means over all its rows of a season (rows without a day
-    count too), per ``keys`` (default: season)."""
+def team_season_summary(mirrored: DataFrame, keys: list[str] | None = None, days: int = feat.RECENT_DAYS) -> DataFrame:
+    """Per ``keys`` (default: season) and team, in one pass over the rows: the
+    19 means over all the team's rows (rows without a day count too) and the
+    closing win ratio over the last ``days`` + 1 days of the season, counted
+    back from the season's last game day (not the team's own).
+
+    Rows are reduced to team-days first; each team then carries its game days
+    (at most one entry per calendar day of a season) and the season's last day
+    comes from a window over the season's teams, so the rows are read once."""
     keys = keys or ["season"]
-    aggs = [F.avg(f"t1_{s}").alias(f"t1_{s}mean") for s in OWN_MEAN_STATS]
-    aggs.append(F.avg("pointdiff").alias("t1_pointdiffmean"))
-    aggs += [F.avg(f"t2_{s}").alias(f"t1_opponent_{s}mean") for s in OPP_MEAN_STATS]
-    return (
+    per_day = []
+    for name, c in feat._series():
+        per_day.append(F.sum(c).alias(f"s_{name}"))
+        per_day.append(F.count(c).alias(f"n_{name}"))
+    team_days = (
         mirrored.where(F.col("t1_teamid").isNotNull())
-        .groupBy(*keys, "t1_teamid")
-        .agg(*aggs)
-        .select(*keys, "t1_teamid", *mean_names("t1"))
+        .groupBy(*keys, "t1_teamid", "daynum")
+        .agg(*per_day, F.count(F.lit(1)).alias("games"), F.sum(win_flag("pointdiff")).alias("wins"))
+    )
+    day_record = F.when(F.col("daynum").isNotNull(), F.struct("daynum", "games", "wins"))
+    teams = team_days.groupBy(*keys, "t1_teamid").agg(
+        *[F.try_divide(F.sum(f"s_{name}"), F.sum(f"n_{name}")).alias(f"t1_{name}") for name, _ in feat._series()],
+        F.max("daynum").alias("team_last"),
+        F.collect_list(day_record).alias("days"),
     )
+    last = F.max("team_last").over(Window.partitionBy(*keys))
+    in_window = F.filter("days", lambda d: (d["daynum"] >= F.col("_last") - days) & (d["daynum"] <= F.col("_last")))
+    won = F.aggregate(F.col("_in"), F.lit(0).cast("long"), lambda acc, d: acc + d["wins"])
+    played = F.aggregate(F.col("_in"), F.lit(0).cast("long"), lambda acc, d: acc + d["games"])
+    return (
+        teams.withColumn("_last", last)
+        .withColumn("_in", in_window)
+        .select(*keys, "t1_teamid", *mean_names("t1"), F.try_divide(won, played).alias("win_ratio_14d"))
+    )
+
+
+def snapshot_means(mirrored: DataFrame, keys: list[str] | None = None) -> DataFrame:
+    """Each team's means over all its rows of a season, per ``keys``."""
+    keys = keys or ["season"]
+    return team_season_summary(mirrored, keys).select(*keys, "t1_teamid", *mean_names("t1"))
 
 
 def season_means_snapshot(
@@ -137,19 +164,11 @@ def season_means_snapshot(
 
 def closing_form(mirrored: DataFrame, days: int = feat.RECENT_DAYS, keys: list[str] | None = None) -> DataFrame:
     """Share of games won over the season's last ``days`` + 1 days, counted
-    back from the last game day of the whole season (not the team's own), per
-    ``keys`` (default: season)."""
+    back from the last game day of the whole season (not the team's own);
+    teams without games in that window are left out."""
     keys = keys or ["season"]
-    last = mirrored.groupBy(*keys).agg(F.max("daynum").alias("last_day"))
-    # One row per season (and gender): bounded by the calendar, safe to broadcast.
-    window = mirrored.join(F.broadcast(last), keys).where(
-        (F.col("daynum") >= F.col("last_day") - days) & (F.col("daynum") <= F.col("last_day"))
-    )
-    return (
-        window.where(F.col("t1_teamid").isNotNull())
-        .groupBy(*keys, "t1_teamid")
-        .agg(F.avg(win_flag("pointdiff").cast("double")).alias("win_ratio_14d"))
-    )
+    summary = team_season_summary(mirrored, keys, days)
+    return summary.where(F.col("win_ratio_14d").isNotNull()).select(*keys, "t1_teamid", "win_ratio_14d")
 
 
 def closing_form_14d(
