@@ -93,3 +93,17 @@ def chronological(df: DataFrame) -> DataFrame:
 def preview(df: DataFrame, order: list[str], n: int = 5) -> DataFrame:
     """The first n rows in ``order`` (a top-n, not a sample)."""
     return df.orderBy(*order).limit(n)
+
+
+def combine(*frames: DataFrame) -> DataFrame:
+    """Stack frames by column name, keeping duplicates (regular season and
+    tournament results, or feed vintages where the older lacks columns)."""
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f, allowMissingColumns=True)
+    return out
+
+
+def tag_and_combine(frames: dict[str, DataFrame], column: str = "tournament") -> DataFrame:
+    """Stack per-tournament (or per-gender) frames, tagging each with its key."""
+    return combine(*[f.withColumn(column, F.lit(k)) for k, f in frames.items()])

@@ -42,6 +42,12 @@ def win_rate_by_bucket(scored: DataFrame) -> DataFrame:
     )
 
 
+def by_prediction(scored: DataFrame, order: list[str]) -> DataFrame:
+    """Rows sorted by predicted margin, ties kept in ``order`` (a stable sort
+    made explicit, since Spark has no row order of its own)."""
+    return scored.orderBy("pred", *order)
+
+
 def calibration_points(scored: DataFrame, order: list[str]) -> DataFrame:
     """One point per (member, distinct pred): the outcome of the last tied row
     in ``order`` (the fitted curve keeps the last label among ties) and the

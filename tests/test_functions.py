@@ -99,3 +99,16 @@ def test_round_selection(spark):
     long = spark.createDataFrame([(0, 0, i, v) for i, v in enumerate(stalled)], "repeat int, fold int, round int, mae double")
     r = select_rounds(long).first()
     assert (r["best_round"], r["best_mae"]) == (0, 5.0)
+
+
+def test_combine_and_sort_helpers(spark):
+    from hoopcast.operators.games import combine, tag_and_combine
+
+    a = spark.createDataFrame([(1, 2)], "x int, y int")
+    b = spark.createDataFrame([(3,)], "x int")
+    both = combine(a, b).orderBy("x").collect()
+    assert [tuple(r) for r in both] == [(1, 2), (3, None)]
+    tagged = tag_and_combine({"M": b, "W": b}).orderBy("tournament").collect()
+    assert [r["tournament"] for r in tagged] == ["M", "W"]
+    scored = spark.createDataFrame([(2.0, 1), (1.0, 2), (2.0, 0)], "pred double, k int")
+    assert [r["k"] for r in metrics.by_prediction(scored, ["k"]).collect()] == [2, 0, 1]
