@@ -13,6 +13,7 @@ pair; calibrated probabilities feed the bracket sampler.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +25,7 @@ from hoopcast.plans import schedule, tournament
 from hoopcast.plans.evaluation import labelled
 from hoopcast.plans.feed import feed_training, model_inputs_from
 from hoopcast.plans.history import create_training_data
+from hoopcast.schemas import PREDICTIONS_DDL
 from hoopcast.session import table_path
 from hoopcast.sources.sinks import append_rows
 
@@ -192,12 +194,10 @@ def _pair_probabilities(spark: SparkSession, tables_dir: str, gender: str) -> Da
     members = []
     for c in sorted(chosen, key=lambda c: c["repeat"]):
         path = f"{md.registry_root(spark)}/{key}/members/member_{c['repeat']}"
-        try:
-            members.append(md.PipelineModel.load(path))
-        except Exception:
+        if not _saved(spark, path):
             model = md.fit_members(rows, {c["repeat"]: max(1, c["final_rounds"])})[c["repeat"]]
             model.write().overwrite().save(path)
-            members.append(model)
+        members.append(md.PipelineModel.load(path))
     _, fits = calibrators(out_of_fold_predictions(spark, tables_dir, gender))
     pairs = tournament.matchup_features(spark, tables_dir).where(F.col("tournament") == gender)
     scored = md.predict_members(pairs, members)
@@ -210,6 +210,14 @@ def _pair_probabilities(spark: SparkSession, tables_dir: str, gender: str) -> Da
     return metrics.win_probability(long, fits, ["tournament", "id", "t1_teamid", "t2_teamid"], PAIR_MARGIN_CLIP[gender])
 
 
+def _saved(spark: SparkSession, path: str) -> bool:
+    """Whether a model was saved at ``path`` (its metadata file exists)."""
+    try:
+        return spark.read.text(f"{path}/metadata").limit(1).count() == 1
+    except AnalysisException:
+        return False
+
+
 def pair_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Calibrated P(t1 beats t2) for every pair of both fields."""
     return _pair_probabilities(spark, tables_dir, "M").unionByName(_pair_probabilities(spark, tables_dir, "W"))
@@ -280,11 +288,5 @@ def daily_refresh(
         location = runs.where(F.col("trainingtimestamp") == latest).first()["filelocation"]
     model_id = location.rstrip("/").split("/")[-2]
     if date is None:
-        return spark.createDataFrame([], schedule_predictions_schema())
+        return spark.createDataFrame([], PREDICTIONS_DDL)
     return predict_slate(spark, tables_dir, date, model_id=model_id, predictions_path=f"{base}/predictions")
-
-
-def schedule_predictions_schema() -> str:
-    from hoopcast.schemas import PREDICTIONS_DDL
-
-    return PREDICTIONS_DDL
