@@ -51,7 +51,7 @@ def load_tourney_seeds(spark: SparkSession, tables_dir: str) -> DataFrame:
     job fails on a malformed or repeated seed label. The slot file is read
     with its fixed schema and checked (no slot named twice in a season) in the
     same job, so a bad delivery of either file stops it."""
-    load_tourney_slots(spark, tables_dir).agg(F.count(F.lit(1))).collect()
+    load_tourney_slots(spark, tables_dir).agg(F.count("slot")).collect()
     return tn.checked_seeds(read_tourney_seeds(spark, tables_dir))
 
 

@@ -48,3 +48,15 @@ def test_field_corrections(spark, sf001):
     ids = {r["teamid"] for r in field.where(F.col("tournament") == "M").collect()}
     assert 1129 not in ids and 1224 not in ids
     assert field.groupBy("tournament").count().where("count <> 64").count() == 0
+
+
+def test_repeated_slot_fails(spark, scratch):
+    from hoopcast.schemas import TOURNEY_SEEDS_DDL, TOURNEY_SLOTS_DDL
+
+    folder = os.path.join(scratch, "tables")
+    # Made-up seed and slot lines: the slot R1W1 is named twice.
+    spark.createDataFrame([("M", "W01", 1, 0)], TOURNEY_SEEDS_DDL).write.parquet(os.path.join(folder, "tourney_seeds.parquet"))
+    slots = [(2023, "R1W1", "W01", "W16"), (2023, "R1W1", "W02", "W15")]
+    spark.createDataFrame(slots, TOURNEY_SLOTS_DDL).write.parquet(os.path.join(folder, "tourney_slots.parquet"))
+    with pytest.raises(PySparkException):
+        loads.load_tourney_seeds(spark, folder)
