@@ -10,7 +10,7 @@ from hoopcast.operators import asof
 from hoopcast.operators import feed as fd
 from hoopcast.operators.features import training_rows
 from hoopcast.operators.games import mirror_results
-from hoopcast.schemas import BOX_STATS, FEED_STAT_COLUMNS, MODEL_FEATURES, model_mean_names
+from hoopcast.schemas import BOX_STATS, FEED_STAT_COLUMNS, MODEL_FEATURES
 from hoopcast.session import table_path
 from hoopcast.sources.sinks import replace_partitions, replace_table
 from hoopcast.sources.tables import read_team_boxscores
