@@ -35,9 +35,14 @@ def load_team_boxscores(
     return replace_partitions(fd.clean_boxscores(feed), path, ["season"])
 
 
-def feed_results(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The feed pivoted into the results layout (not written)."""
-    return fd.feed_to_results(read_team_boxscores(spark, tables_dir))
+def feed_results(spark: SparkSession, tables_dir: str, seasons: list[int] | None = None) -> DataFrame:
+    """The feed pivoted into the results layout (not written), for the given
+    seasons or all. A season's rows determine its start date, so selecting
+    seasons first changes nothing for them and the filter reaches the scan."""
+    feed = read_team_boxscores(spark, tables_dir)
+    if seasons is not None:
+        feed = feed.where(F.col("season").isin([int(s) for s in seasons]))
+    return fd.feed_to_results(feed)
 
 
 def feed_to_results(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
@@ -75,7 +80,11 @@ def feed_training(spark: SparkSession, tables_dir: str, open_ended: bool = True)
 
 
 def build_training_data(
-    spark: SparkSession, tables_dir: str, open_ended: bool = True, out_dir: str | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    open_ended: bool = True,
+    out_dir: str | None = None,
+    seasons: list[int] | None = None,
 ) -> DataFrame:
     """The daily model's feature job. Writes the feed-derived results table, the
     mirrored table and the training table (partitioned by season), each
@@ -83,13 +92,21 @@ def build_training_data(
 
     Every table is written by one Spark job whose commit is atomic, so a run
     stopped midway leaves the earlier state and a restart rewrites each season
-    partition once: no day appears twice.
+    partition once: no day appears twice. With ``seasons`` only those season
+    partitions are rebuilt (features never cross seasons), which is what an
+    in-season daily run needs.
     """
     base = out_dir or table_path(spark, "build_training_data")
-    results = replace_table(feed_results(spark, tables_dir), f"{base}/feed_results", ["season"])
-    mirrored = replace_table(mirror_results(results), f"{base}/feed_mirrored", ["season"])
+    write = replace_table if seasons is None else replace_partitions
+    results = write(feed_results(spark, tables_dir, seasons), f"{base}/feed_results", ["season"])
+    if seasons is not None:
+        results = results.where(F.col("season").isin([int(s) for s in seasons]))
+    mirrored = write(mirror_results(results), f"{base}/feed_mirrored", ["season"])
+    if seasons is not None:
+        mirrored = mirrored.where(F.col("season").isin([int(s) for s in seasons]))
     training = training_rows(mirrored, ["season"], open_ended=open_ended, lead=["game_id"])
-    return replace_partitions(training, f"{base}/training", ["season"])
+    out = replace_partitions(training, f"{base}/training", ["season"])
+    return out if seasons is None else out.where(F.col("season").isin([int(s) for s in seasons]))
 
 
 def model_inputs_from(training: DataFrame, min_day: int = MODEL_MIN_DAY) -> DataFrame:

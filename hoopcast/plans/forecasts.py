@@ -276,7 +276,7 @@ def daily_refresh(
     base = warehouse or table_path(spark, "daily_refresh")
     season = schedule.schedule_rows(spark, tables_dir).agg(F.max("season")).first()[0]
     fp.load_team_boxscores(spark, tables_dir, seasons=[season], out_path=f"{base}/team_boxscores")
-    fp.build_training_data(spark, tables_dir, out_dir=f"{base}/features")
+    fp.build_training_data(spark, tables_dir, out_dir=f"{base}/features", seasons=[season])
     date = date or next_slate_date(spark, tables_dir)
     runs = read_if_present(spark, f"{md.registry_root(spark)}/training_runs", TRAINING_RUNS_DDL)
     latest = runs.agg(F.max("trainingtimestamp")).first()[0] if runs is not None else None

@@ -60,3 +60,17 @@ def test_repeated_slot_fails(spark, scratch):
     spark.createDataFrame(slots, TOURNEY_SLOTS_DDL).write.parquet(os.path.join(folder, "tourney_slots.parquet"))
     with pytest.raises(PySparkException):
         loads.load_tourney_seeds(spark, folder)
+
+
+def test_feature_job_rebuilds_only_given_seasons(spark, sf001, scratch):
+    from hoopcast.plans import feed
+
+    out = os.path.join(scratch, "features")
+    full = feed.build_training_data(spark, sf001, out_dir=out)
+    before = {r["season"]: r["count"] for r in full.groupBy("season").count().collect()}
+    part = feed.build_training_data(spark, sf001, out_dir=out, seasons=[2024])
+    assert {r["season"] for r in part.select("season").distinct().collect()} == {2024}
+    after = spark.read.parquet(os.path.join(out, "training"))
+    assert {r["season"]: r["count"] for r in after.groupBy("season").count().collect()} == before
+    again = spark.read.parquet(os.path.join(out, "training")).where("season = 2024")
+    assert again.count() == before[2024]
