@@ -27,7 +27,7 @@ from hoopcast.schemas import OPP_MEAN_STATS, OWN_MEAN_STATS, mean_names
 RECENT_DAYS = 14
 
 
-def _series() -> list[tuple[str, Column]]:
+def series() -> list[tuple[str, Column]]:
     """The 19 averaged series of one team-perspective row, named by the mean
     column they feed (without the side prefix)."""
     out = [(f"{s}mean", F.col(f"t1_{s}")) for s in OWN_MEAN_STATS]
@@ -41,7 +41,7 @@ def team_days(mirrored: DataFrame, keys: list[str]) -> DataFrame:
     counts, games and wins. Rows with a NULL team or day are left out: a
     window would pool them into one fake team."""
     aggs = []
-    for name, c in _series():
+    for name, c in series():
         aggs.append(F.sum(c).alias(f"s_{name}"))
         aggs.append(F.count(c).alias(f"n_{name}"))
     aggs.append(F.count(F.lit(1)).alias("games"))
@@ -62,7 +62,7 @@ def season_to_date(days: DataFrame, keys: list[str]) -> list[Column]:
     prior = _window(keys).rangeBetween(Window.unboundedPreceding, -1)
     return [
         F.try_divide(F.sum(f"s_{name}").over(prior), F.sum(f"n_{name}").over(prior)).alias(f"t1_{name}")
-        for name, _ in _series()
+        for name, _ in series()
     ]
 
 

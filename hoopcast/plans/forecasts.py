@@ -137,17 +137,17 @@ def _oof(spark: SparkSession, rows: DataFrame, gender: str, key: str) -> DataFra
     from concurrent.futures import ThreadPoolExecutor
 
     best = {r["repeat"]: r["best_round"] for r in md.select_rounds(_tournament_curves(spark, rows, key)).collect()}
-    folded = md._prepared(md.assign_folds(rows))
+    folded = md.prepared_rows(md.assign_folds(rows))
 
     def one(task):
         r, f = task
         train = folded.where((F.col("repeat") == r) & (F.col("fold") != f))
         test = folded.where((F.col("repeat") == r) & (F.col("fold") == f))
-        model = md.margin_pipeline(max(1, best[r]), md._fold_seed(0, r, f)).fit(train)
+        model = md.margin_pipeline(max(1, best[r]), md.fold_seed(0, r, f)).fit(train)
         return model.transform(test).select(*ID_COLUMNS, "label", "repeat", "pred")
 
     tasks = [(r, f) for r in sorted(best) for f in range(md.FOLDS)]
-    with ThreadPoolExecutor(md._parallelism(spark, len(tasks))) as ex:
+    with ThreadPoolExecutor(md.fit_parallelism(spark, len(tasks))) as ex:
         parts = list(ex.map(one, tasks))
     out = parts[0]
     for p in parts[1:]:

@@ -121,7 +121,7 @@ def team_season_summary(mirrored: DataFrame, keys: list[str] | None = None, days
     comes from a window over the season's teams, so the rows are read once."""
     keys = keys or ["season"]
     per_day = []
-    for name, c in feat._series():
+    for name, c in feat.series():
         per_day.append(F.sum(c).alias(f"s_{name}"))
         per_day.append(F.count(c).alias(f"n_{name}"))
     team_days = (
@@ -131,7 +131,7 @@ def team_season_summary(mirrored: DataFrame, keys: list[str] | None = None, days
     )
     day_record = F.when(F.col("daynum").isNotNull(), F.struct("daynum", "games", "wins"))
     teams = team_days.groupBy(*keys, "t1_teamid").agg(
-        *[F.try_divide(F.sum(f"s_{name}"), F.sum(f"n_{name}")).alias(f"t1_{name}") for name, _ in feat._series()],
+        *[F.try_divide(F.sum(f"s_{name}"), F.sum(f"n_{name}")).alias(f"t1_{name}") for name, _ in feat.series()],
         F.max("daynum").alias("team_last"),
         F.collect_list(day_record).alias("days"),
     )
