@@ -49,7 +49,7 @@ def fold_assignment(spark: SparkSession, tables_dir: str, gender: str = "M", see
 
 def _daily_curves(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = md.model_rows(daily_rows(spark, tables_dir))
-    settings = f"{md.DAILY_MAX_ROUNDS}|{md.PATIENCE}|0|{md.TREE_SETTINGS}"
+    settings = md.settings_key(md.DAILY_MAX_ROUNDS)
     path = f"{md.registry_root(spark)}/{md.data_key(rows, settings)}/cv_curves"
     return md.cached(spark, path, lambda: md.cross_validation(rows, md.DAILY_MAX_ROUNDS)[0])
 
@@ -125,7 +125,7 @@ def tournament_rows(spark: SparkSession, tables_dir: str, gender: str) -> DataFr
 
 
 def _tournament_key(rows: DataFrame) -> str:
-    return md.data_key(rows, f"{md.TOURNAMENT_MAX_ROUNDS}|{md.PATIENCE}|0|{md.TREE_SETTINGS}")
+    return md.data_key(rows, md.settings_key(md.TOURNAMENT_MAX_ROUNDS))
 
 
 def _tournament_curves(spark: SparkSession, rows: DataFrame, key: str) -> DataFrame:
