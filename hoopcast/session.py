@@ -20,7 +20,9 @@ _LOCAL_FALLBACK: dict[int, str] = {}
 
 def build_session(app_name: str = "hoopcast", master: str | None = None) -> SparkSession:
     """A session tuned for these jobs: AQE on (coalescing and skew-join
-    splitting), UTC session time zone, no web UI."""
+    splitting), dynamic partition overwrite, UTC session time zone, RocksDB
+    for streaming state (the season-means stream keeps every distinct row),
+    no web UI."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
@@ -31,6 +33,10 @@ def build_session(app_name: str = "hoopcast", master: str | None = None) -> Spar
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.sources.partitionOverwriteMode", "dynamic")
         .config("spark.sql.session.timeZone", "UTC")
+        .config(
+            "spark.sql.streaming.stateStore.providerClass",
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        )
         .getOrCreate()
     )
 
