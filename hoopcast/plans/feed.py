@@ -218,8 +218,6 @@ SELECT season, t1_teamid, max(daynum) AS last_daynum FROM ({_feed_training_sql(T
 WHERE season = 2024 AND daynum < 100 AND t1_teamid IS NOT NULL GROUP BY season, t1_teamid
 """
 
-_TEAM_FEATS = ", ".join(asof.TEAM_FEATURES)
-
 TEAM_FEATURES_AS_OF_SQL = f"""
 WITH t AS (SELECT * FROM ({_feed_training_sql(True)}) WHERE season = 2024 AND daynum < 100 AND t1_teamid IS NOT NULL),
 last AS (SELECT t1_teamid, max(daynum) AS d FROM t GROUP BY t1_teamid)

@@ -6,8 +6,6 @@ file fails at read time instead of silently changing a column type.
 
 from __future__ import annotations
 
-from pyspark.sql.types import StructType
-
 # Box statistics of one side of a game, in results-file order.
 BOX_STATS = ["fgm", "fga", "fgm3", "fga3", "ftm", "fta", "or", "dr", "ast", "to", "stl", "blk", "pf"]
 
@@ -165,7 +163,3 @@ SOURCE_SCHEMAS = {
     "tourney_seeds": TOURNEY_SEEDS_DDL,
     "tourney_slots": TOURNEY_SLOTS_DDL,
 }
-
-
-def struct_of(ddl: str) -> StructType:
-    return StructType.fromDDL(ddl)

@@ -101,7 +101,7 @@ def test_round_selection(spark):
 
 
 def test_combine_and_sort_helpers(spark):
-    from hoopcast.operators.games import combine, tag_and_combine
+    from hoopcast.operators.games import combine, preview, tag_and_combine
 
     a = spark.createDataFrame([(1, 2)], "x int, y int")
     b = spark.createDataFrame([(3,)], "x int")
@@ -111,3 +111,4 @@ def test_combine_and_sort_helpers(spark):
     assert [r["tournament"] for r in tagged] == ["M", "W"]
     scored = spark.createDataFrame([(2.0, 1), (1.0, 2), (2.0, 0)], "pred double, k int")
     assert [r["k"] for r in metrics.by_prediction(scored, ["k"]).collect()] == [2, 0, 1]
+    assert [r["k"] for r in preview(scored, ["pred", "k"], 2).collect()] == [2, 0]
