@@ -15,6 +15,7 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache, partial
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -41,6 +42,15 @@ def byte_letters() -> dict[str, int]:
     return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
+def is_latin(text: str) -> bool:
+    """Whether a text has only Latin-1 characters, which have no combining marks
+    and one lower-case letter each."""
+    try:
+        return text.isascii() or bool(text.encode("latin-1"))
+    except UnicodeEncodeError:
+        return False
+
+
 class Encoder:
     """Encodes and decodes with a tokenizer file of byte-level BPE that has no
     normalizer. Special tokens in a text get their own ids."""
@@ -69,6 +79,7 @@ class Encoder:
         self.matches.make_automaton()
         self.fits: dict[tuple[int, int], bool] = {}
         letters = byte_letters()
+        self.letters = {b: c for c, b in letters.items()}
         self.special = {t["content"]: t["id"] for t in parts["added_tokens"]}
         self.bytes = [b""] * (max([*vocab.values(), *self.special.values()]) + 1)
         for text, token in vocab.items():
@@ -120,14 +131,14 @@ class Encoder:
 
     def word(self, text: str) -> bytes:
         """The ids of a part that starts at white space or at the text's start."""
-        core = text.rstrip(".,")
+        core = text.rstrip(punctuation)
         bare = core.removeprefix(" ")
-        if not (bare.isascii() and bare.isalpha()):
+        if not (bare.isalpha() and is_latin(bare)):
             pieces = [p for p, _ in self.split(text)]
         elif core != text:  # letters end where punctuation starts
             return (self.first if bare == core else self.after)[bare] + self.first[text[len(core):]]
         else:  # the usual word needs no splitting
-            pieces = ["Ġ" * (len(core) - len(bare)) + bare]
+            pieces = ["".join(map(self.letters.__getitem__, core.encode()))]
         return np.array([i for p in pieces if p for i in self.piece(p)], "<i4").tobytes()
 
     def encode(self, text: str) -> bytes:
