@@ -13,7 +13,8 @@ pair; calibrated probabilities feed the bracket sampler.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,7 +28,7 @@ from hoopcast.plans.feed import feed_training, model_inputs_from
 from hoopcast.plans.history import create_training_data
 from hoopcast.schemas import PREDICTIONS_DDL
 from hoopcast.session import table_path
-from hoopcast.sources.sinks import append_rows
+from hoopcast.sources.sinks import append_by_name, read_if_present, replace_table
 
 ID_COLUMNS = ["gender", "season", "daynum", "t1_teamid", "t2_teamid", "t1_score", "t2_score"]
 TIE_ORDER = ["season", "daynum", "t1_teamid", "t2_teamid", "t1_score"]
@@ -88,7 +89,7 @@ def predict_slate(
     spreads to the predictions table. Games are matched by id."""
     sched = schedule.schedule_rows(spark, tables_dir)
     games = schedule.games_on(sched, date)
-    features = schedule.game_features(games, feed_training(spark, tables_dir))
+    features = schedule.game_features(games, feed_training(spark, tables_dir, seasons=schedule.seasons_of(date)))
     scored = _score_games(spark, tables_dir, features, model_id)
     names = games.select("id", "home_display_name", "away_display_name")
     out = scored.join(names, "id").select(
@@ -98,7 +99,7 @@ def predict_slate(
     path = predictions_path or f"{md.registry_root(spark)}/predictions"
     # Scored once: the appended rows and the returned rows are the same.
     out = out.checkpoint()
-    append_rows(out, path)
+    append_by_name(out, path, PREDICTIONS_DDL)
     return out
 
 
@@ -108,7 +109,7 @@ def backtest_daily_spreads(spark: SparkSession, tables_dir: str, season: int = s
     spread and the actual home margin."""
     sched = schedule.schedule_rows(spark, tables_dir).where(F.col("season") == season)
     done = sched.where(F.col("status_type_completed"))
-    features = schedule.game_features(schedule.as_games(done), feed_training(spark, tables_dir))
+    features = schedule.game_features(schedule.as_games(done), feed_training(spark, tables_dir, seasons=[season]))
     scored = _score_games(spark, tables_dir, features, model_id)
     actual = done.select("id", (F.col("home_score") - F.col("away_score")).alias("actual_margin"))
     return scored.join(actual, "id").select(
@@ -128,35 +129,26 @@ def _tournament_key(rows: DataFrame) -> str:
     return md.data_key(rows, md.settings_key(md.TOURNAMENT_MAX_ROUNDS))
 
 
-def _tournament_curves(spark: SparkSession, rows: DataFrame, key: str) -> DataFrame:
-    path = f"{md.registry_root(spark)}/{key}/cv_curves"
-    return md.cached(spark, path, lambda: md.cross_validation(rows, md.TOURNAMENT_MAX_ROUNDS)[0])
-
-
-def _oof(spark: SparkSession, rows: DataFrame, gender: str, key: str) -> DataFrame:
-    from concurrent.futures import ThreadPoolExecutor
-
-    best = {r["repeat"]: r["best_round"] for r in md.select_rounds(_tournament_curves(spark, rows, key)).collect()}
-    folded = md.prepared_rows(md.assign_folds(rows))
-
-    def one(task):
-        r, f = task
-        train = folded.where((F.col("repeat") == r) & (F.col("fold") != f))
-        test = folded.where((F.col("repeat") == r) & (F.col("fold") == f))
-        model = md.margin_pipeline(max(1, best[r]), md.fold_seed(0, r, f)).fit(train)
-        return model.transform(test).select(*ID_COLUMNS, "label", "repeat", "pred")
-
-    tasks = [(r, f) for r in sorted(best) for f in range(md.FOLDS)]
-    with ThreadPoolExecutor(md.fit_parallelism(spark, len(tasks))) as ex:
-        parts = list(ex.map(one, tasks))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    bound = OOF_CLIP[gender]
-    # Scored once and written by the caller; the fold table is released after.
-    scored = out.withColumn("pred", clip("pred", -bound, bound)).checkpoint()
-    folded.unpersist()
-    return scored
+def _cross_validated(spark: SparkSession, rows: DataFrame, gender: str, key: str) -> tuple[DataFrame, DataFrame]:
+    """The tournament model's curves and out-of-fold margins. One
+    cross-validation gives both: each fold's model, cut back to the best
+    number of rounds, scores the rows it did not see."""
+    root = f"{md.registry_root(spark)}/{key}"
+    curves, scored = read_if_present(spark, f"{root}/cv_curves"), read_if_present(spark, f"{root}/oof")
+    if curves is None or scored is None:
+        curves, models = md.cross_validation(rows, md.TOURNAMENT_MAX_ROUNDS)
+        best = {r["repeat"]: max(1, r["best_round"]) for r in md.select_rounds(curves).collect()}
+        folded = md.prepared_rows(md.assign_folds(rows))
+        bound, out = OOF_CLIP[gender], None
+        for (r, f), model in sorted(models.items()):
+            held_out = folded.where((F.col("repeat") == r) & (F.col("fold") == f))
+            part = md.first_trees(model, best[r]).transform(held_out).select(*ID_COLUMNS, "label", "repeat", clip("pred", -bound, bound).alias("pred"))
+            out = part if out is None else out.unionByName(part)
+        replace_table(out, f"{root}/oof")
+        replace_table(curves, f"{root}/cv_curves")
+        folded.unpersist()
+        curves, scored = spark.read.parquet(f"{root}/cv_curves"), spark.read.parquet(f"{root}/oof")
+    return curves, scored
 
 
 def out_of_fold_predictions(spark: SparkSession, tables_dir: str, gender: str = "M") -> DataFrame:
@@ -164,10 +156,8 @@ def out_of_fold_predictions(spark: SparkSession, tables_dir: str, gender: str =
     see it, for three repeats."""
     rows = tournament_rows(spark, tables_dir, gender)
     key = _tournament_key(rows)
-    path = f"{md.registry_root(spark)}/{key}/oof"
-    return md.cached(spark, path, lambda: _oof(spark, rows, gender, key)).select(
-        *ID_COLUMNS, "label", "repeat", "pred"
-    )
+    scored = _cross_validated(spark, rows, gender, key)[1]
+    return scored.withColumn("daynum", F.col("daynum").cast("int")).select(*ID_COLUMNS, "label", "repeat", "pred")
 
 
 def calibrators(oof: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -190,14 +180,15 @@ def fit_calibrators(spark: SparkSession, tables_dir: str, gender: str = "M") ->
 def _pair_probabilities(spark: SparkSession, tables_dir: str, gender: str) -> DataFrame:
     rows = tournament_rows(spark, tables_dir, gender)
     key = _tournament_key(rows)
-    chosen = md.select_rounds(_tournament_curves(spark, rows, key)).collect()
-    members = []
-    for c in sorted(chosen, key=lambda c: c["repeat"]):
-        path = f"{md.registry_root(spark)}/{key}/members/member_{c['repeat']}"
-        if not _saved(spark, path):
-            model = md.fit_members(rows, {c["repeat"]: max(1, c["final_rounds"])})[c["repeat"]]
-            model.write().overwrite().save(path)
-        members.append(md.PipelineModel.load(path))
+    chosen = md.select_rounds(_cross_validated(spark, rows, gender, key)[0]).collect()
+    rounds = {c["repeat"]: max(1, c["final_rounds"]) for c in chosen}
+    paths = {r: f"{md.registry_root(spark)}/{key}/members/member_{r}" for r in sorted(rounds)}
+    # A mark follows each finished save, so a run that stopped while saving is fitted again.
+    missing = {r: rounds[r] for r, path in paths.items() if read_if_present(spark, f"{path}_saved") is None}
+    for r, model in (md.fit_members(rows, missing) if missing else {}).items():
+        model.write().overwrite().save(paths[r])
+        spark.range(1).write.mode("overwrite").parquet(f"{paths[r]}_saved")
+    members = [md.PipelineModel.load(path) for path in paths.values()]
     _, fits = calibrators(out_of_fold_predictions(spark, tables_dir, gender))
     pairs = tournament.matchup_features(spark, tables_dir).where(F.col("tournament") == gender)
     scored = md.predict_members(pairs, members)
@@ -210,23 +201,25 @@ def _pair_probabilities(spark: SparkSession, tables_dir: str, gender: str) -> Da
     return metrics.win_probability(long, fits, ["tournament", "id", "t1_teamid", "t2_teamid"], PAIR_MARGIN_CLIP[gender])
 
 
-def _saved(spark: SparkSession, path: str) -> bool:
-    """Whether a model was saved at ``path`` (its metadata file exists)."""
-    try:
-        return spark.read.text(f"{path}/metadata").limit(1).count() == 1
-    except AnalysisException:
-        return False
+def pair_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Calibrated P(t1 beats t2) for every pair of both fields. Both genders'
+    models are trained at the same time. The result is kept under a fingerprint
+    of the training rows, the pairs and the settings."""
+    inputs = [tournament_rows(spark, tables_dir, g) for g in ("M", "W")] + [tournament.matchup_features(spark, tables_dir)]
+    key = "-".join(md.data_key(rows, md.settings_key(md.TOURNAMENT_MAX_ROUNDS)) for rows in inputs)
 
+    def both() -> DataFrame:
+        with ThreadPoolExecutor(2) as pool:
+            men, women = pool.map(lambda g: _pair_probabilities(spark, tables_dir, g), ("M", "W"))
+        return men.unionByName(women)
 
-def pair_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Calibrated P(t1 beats t2) for every pair of both fields."""
-    return _pair_probabilities(spark, tables_dir, "M").unionByName(_pair_probabilities(spark, tables_dir, "W"))
+    return md.cached(spark, f"{md.registry_root(spark)}/pairs/{key}", both)
 
 
 def tournament_pair_predictions(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
     """Calibrated probability that the first team wins, for every pair, in
     submission form; also written as a CSV file with header."""
-    probs = md.cached(spark, table_path(spark, "pair_probabilities"), lambda: pair_probabilities(spark, tables_dir))
+    probs = pair_probabilities(spark, tables_dir)
     out = probs.select("tournament", F.col("id").alias("ID"), F.col("pred").alias("Pred"))
     out.orderBy("tournament", "ID").coalesce(1).write.mode("overwrite").option("header", True).csv(
         out_path or table_path(spark, "pair_predictions_csv")
@@ -238,7 +231,7 @@ def tournament_submission(spark: SparkSession, tables_dir: str, n: int = 100_000
                           out_path: str | None = None) -> DataFrame:
     """Train per gender, score all pairs, sample n brackets per tournament and
     write the submission file."""
-    probs = md.cached(spark, table_path(spark, "pair_probabilities"), lambda: pair_probabilities(spark, tables_dir))
+    probs = pair_probabilities(spark, tables_dir)
     forward = probs.select("tournament", "t1_teamid", "t2_teamid", F.col("pred").alias("p"))
     return tournament.resolve_submission(
         spark, tables_dir, br.symmetrize(forward), n, seed, out_path or table_path(spark, "submission_csv")
@@ -271,7 +264,6 @@ def daily_refresh(
 
     from hoopcast.plans import feed as fp
     from hoopcast.schemas import TRAINING_RUNS_DDL
-    from hoopcast.sources.sinks import read_if_present
 
     base = warehouse or table_path(spark, "daily_refresh")
     season = schedule.schedule_rows(spark, tables_dir).agg(F.max("season")).first()[0]
