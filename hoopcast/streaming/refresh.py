@@ -6,13 +6,12 @@ Rows may arrive late, repeated and in any order. Two patterns are used:
   value depends only on rows of the same season (the season start, the
   point-in-time windows), so each micro-batch
 
-  1. merges its rows into a staged table of distinct source rows, replacing
-     only the staged partitions it touches, and
-  2. recomputes the derived table for exactly those partitions and replaces
-     them (dynamic partition overwrite).
+  1. stages its rows in a folder of its own, and
+  2. recomputes the derived table from all staged rows of exactly the seasons
+     it touches, and replaces those partitions (dynamic partition overwrite).
 
-  Replaying a batch after a failure rewrites the same partitions with the same
-  rows, so the Structured Streaming checkpoint plus idempotent overwrites give
+  Replaying a batch after a failure rewrites its own folder and the same
+  partitions, and leaves earlier batches alone, so the Structured Streaming checkpoint plus idempotent overwrites give
   exactly-once results; a late row that moves a season's start or changes
   earlier features revises every affected row of that season.
 
@@ -33,57 +32,37 @@ from hoopcast.operators.features import training_rows
 from hoopcast.operators.games import TRAINING_SEASONS, mirror_results
 from hoopcast.schemas import FEED_RESULTS_DDL, GAME_RESULTS_DDL, TEAM_BOXSCORES_DDL, mean_names
 from hoopcast.session import fresh_path, shared_dir, table_path
-from hoopcast.sources.sinks import read_if_present
+from hoopcast.sources.sinks import replace_partitions
 
 
-def source_stream(spark: SparkSession, folder: str, ddl: str, files_per_trigger: int | None = None,
-                  file_glob: str | None = None) -> DataFrame:
-    """A streaming read of the Parquet files landing in ``folder`` (only the
-    names matching ``file_glob`` when given) with a fixed schema."""
+def source_stream(spark: SparkSession, folder: str, ddl: str, files_per_trigger: int | None = None) -> DataFrame:
+    """A streaming read of the Parquet files landing in ``folder`` with a fixed schema."""
     reader = spark.readStream.schema(ddl)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     return reader.parquet(folder)
 
 
-def _merge_staged(batch: DataFrame, staged_path: str, ddl: str, parts: list[str], key: list[str] | None) -> list:
-    """Merge a batch into the staged distinct rows; returns the partition
-    values it touched."""
-    spark = batch.sparkSession
-    touched = [tuple(r) for r in batch.select(*parts).distinct().collect()]
-    if not touched:
-        return []
-    cond = None
-    for values in touched:
-        c = None
-        for name, v in zip(parts, values):
-            term = F.col(name).eqNullSafe(F.lit(v))
-            c = term if c is None else c & term
-        cond = c if cond is None else cond | c
-    staged = read_if_present(spark, staged_path, ddl)
-    merged = batch if staged is None else staged.where(cond).unionByName(batch)
-    merged = merged.dropDuplicates(key) if key else merged.dropDuplicates()
-    # Written from a checkpointed copy: the partitions being replaced are
-    # also being read.
-    merged = merged.checkpoint()
-    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(staged_path)
-    return touched
-
-
-def _rebuild(spark: SparkSession, staged_path: str, ddl: str, parts: list[str], touched: list, out_path: str,
-             build: Callable[[DataFrame], DataFrame]) -> None:
-    cond = None
+def _stage(batch: DataFrame, folder: str, parts: list[str]) -> list[tuple]:
+    """Write a batch's rows to a folder of its own; returns the partition
+    values it touched. A batch that runs again replaces only its own rows."""
+    batch.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*parts).parquet(folder)
+    touched = batch.sparkSession.read.schema(batch.schema).parquet(folder).select(*parts).distinct()
+    return [tuple(r) for r in touched.collect()]
+
+
+def _rebuild(spark: SparkSession, staged_path: str, ddl: str, parts: list[str], touched: list, key: list[str] | None,
+             out_path: str, build: Callable[[DataFrame], DataFrame]) -> None:
+    """Compute the touched partitions anew from the distinct staged rows of all batches."""
+    cond = F.lit(False)
     for values in touched:
-        c = None
+        same = F.lit(True)
         for name, v in zip(parts, values):
-            term = F.col(name).eqNullSafe(F.lit(v))
-            c = term if c is None else c & term
-        cond = c if cond is None else cond | c
-    rows = spark.read.schema(ddl).parquet(staged_path).where(cond)
-    out = build(rows)
-    out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(out_path)
+            same = same & F.col(name).eqNullSafe(F.lit(v))
+        cond = cond | same
+    rows = spark.read.schema(ddl).parquet(staged_path).where(cond).drop("batch")
+    rows = rows.dropDuplicates(key) if key else rows.dropDuplicates()
+    replace_partitions(build(rows), out_path, parts)
 
 
 def run_partition_refresh(
@@ -97,21 +76,21 @@ def run_partition_refresh(
     checkpoint: str,
 ) -> None:
     """Run the stream to the end of its available input (resumable from
-    ``checkpoint``), merging and rebuilding per batch."""
+    ``checkpoint``), staging and rebuilding per batch."""
     spark = stream.sparkSession
     shared_dir(spark)
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        touched = _merge_staged(batch.where(F.col("season").isNotNull()), staged_path, ddl, parts, key)
+        touched = _stage(batch.where(F.col("season").isNotNull()), f"{staged_path}/batch={batch_id}", parts)
         if touched:
-            _rebuild(spark, staged_path, ddl, parts, touched, out_path, build)
+            _rebuild(spark, staged_path, ddl, parts, touched, key, out_path, build)
 
     query = stream.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
 
 
 def feed_results_stream(spark: SparkSession, source: str, base: str | None = None, files_per_trigger: int | None = None,
-                        checkpoint: str | None = None, file_glob: str | None = None) -> DataFrame:
+                        checkpoint: str | None = None) -> DataFrame:
     """Keep the feed-derived results table current from a stream of
     box-score files; returns the table after the available input."""
     base = base or table_path(spark, "stream_feed_to_results")
@@ -121,7 +100,7 @@ def feed_results_stream(spark: SparkSession, source: str, base: str | None = Non
         return fd.feed_to_results(rows)
 
     run_partition_refresh(
-        source_stream(spark, source, TEAM_BOXSCORES_DDL, files_per_trigger, file_glob),
+        source_stream(spark, source, TEAM_BOXSCORES_DDL, files_per_trigger),
         f"{base}/staged", out_path, TEAM_BOXSCORES_DDL, ["season"], ["game_id", "team_id"], build,
         checkpoint or f"{base}/_checkpoint",
     )
@@ -131,13 +110,13 @@ def feed_results_stream(spark: SparkSession, source: str, base: str | None = Non
 
 def training_refresh_stream(spark: SparkSession, source: str, gender: str = "M", min_day: int = 70,
                             base: str | None = None, files_per_trigger: int | None = None,
-                            checkpoint: str | None = None, file_glob: str | None = None) -> DataFrame:
+                            checkpoint: str | None = None) -> DataFrame:
     """Keep the tournament model's training table of one gender current from a stream
     of results files; returns the table after the available input."""
     base = base or table_path(spark, f"stream_training_refresh_{gender}")
     out_path = f"{base}/training"
     seasons = TRAINING_SEASONS[gender]
-    stream = source_stream(spark, source, GAME_RESULTS_DDL, files_per_trigger, file_glob).where(
+    stream = source_stream(spark, source, GAME_RESULTS_DDL, files_per_trigger).where(
         (F.col("gender") == gender) & F.col("season").isin(seasons)
     )
 
@@ -154,14 +133,13 @@ def training_refresh_stream(spark: SparkSession, source: str, gender: str = "M",
 
 
 def season_means_stream(spark: SparkSession, source: str, gender: str = "M", base: str | None = None,
-                        files_per_trigger: int | None = None, checkpoint: str | None = None,
-                        file_glob: str | None = None) -> DataFrame:
+                        files_per_trigger: int | None = None, checkpoint: str | None = None) -> DataFrame:
     """Maintain each team's season means and distinct game count from a
     stream of results files, with exact repeats counted once (streaming
     de-duplication) and sums and counts kept in the state store."""
     base = base or table_path(spark, f"stream_season_means_{gender}")
     out_path = f"{base}/means"
-    rows = source_stream(spark, source, GAME_RESULTS_DDL, files_per_trigger, file_glob).where(F.col("gender") == gender)
+    rows = source_stream(spark, source, GAME_RESULTS_DDL, files_per_trigger).where(F.col("gender") == gender)
     mirrored = mirror_results(rows.dropDuplicates())
     aggregated = (
         mirrored.where(F.col("t1_teamid").isNotNull())
@@ -195,22 +173,25 @@ def _mean_aggs() -> list:
 # Jobs over a folder of source tables.
 
 
+def _table(tables_dir: str, name: str) -> str:
+    """A table's path as a pattern that only it matches: a stream takes a plain
+    path for a folder, but a table may also be a single file."""
+    return f"{tables_dir}/{name}.parque[t]"
+
+
 def stream_feed_to_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the box-score feed into the per-game results table."""
-    return feed_results_stream(spark, tables_dir, base=fresh_path(spark, "stream_feed_to_results"),
-                               file_glob="team_boxscores.parquet")
+    return feed_results_stream(spark, _table(tables_dir, "team_boxscores"), base=fresh_path(spark, "stream_feed_to_results"))
 
 
 def stream_season_means(spark: SparkSession, tables_dir: str, gender: str = "M") -> DataFrame:
     """Stream results into per-team season means and game counts."""
-    return season_means_stream(spark, tables_dir, gender, base=fresh_path(spark, "stream_season_means"),
-                               file_glob="game_results.parquet")
+    return season_means_stream(spark, _table(tables_dir, "game_results"), gender, base=fresh_path(spark, "stream_season_means"))
 
 
 def stream_training_refresh(spark: SparkSession, tables_dir: str, gender: str = "M") -> DataFrame:
     """Stream results into the tournament model's training table."""
-    return training_refresh_stream(spark, tables_dir, gender, base=fresh_path(spark, "stream_training_refresh"),
-                                   file_glob="game_results.parquet")
+    return training_refresh_stream(spark, _table(tables_dir, "game_results"), gender, base=fresh_path(spark, "stream_training_refresh"))
 
 
 # ---------------------------------------------------------------------------
