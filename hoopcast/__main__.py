@@ -68,6 +68,8 @@ JOBS = {
 
 
 def _value(text: str):
+    if "," in text:
+        return [_value(part) for part in text.split(",") if part]
     for cast in (int, float):
         try:
             return cast(text)
@@ -82,7 +84,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("tables_dir", nargs="?")
     parser.add_argument("output", nargs="?")
     parser.add_argument("--format", default="parquet", choices=["parquet", "csv"])
-    parser.add_argument("--param", action="append", default=[], help="name=value passed to the job")
+    parser.add_argument("--param", action="append", default=[], help="name=value passed to the job; commas separate the values of a list, as in seasons=2023,2024")
     parser.add_argument("--list", action="store_true", help="list the jobs")
     args = parser.parse_args(argv)
     if args.list or not args.job:
@@ -91,8 +93,11 @@ def main(argv: list[str] | None = None) -> int:
     if args.job not in JOBS or not args.tables_dir or not args.output:
         parser.error("give a known JOB, TABLES_DIR and OUTPUT (see --list)")
     params = dict(p.split("=", 1) for p in args.param)
+    values = {k: _value(v) for k, v in params.items()}
+    if isinstance(values.get("seasons"), int):
+        values["seasons"] = [values["seasons"]]
     spark = build_session(f"hoopcast-{args.job}")
-    df = JOBS[args.job](spark, args.tables_dir, **{k: _value(v) for k, v in params.items()})
+    df = JOBS[args.job](spark, args.tables_dir, **values)
     writer = df.write.mode("errorifexists")
     if args.format == "csv":
         writer = writer.option("header", True)

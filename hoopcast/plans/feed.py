@@ -26,23 +26,29 @@ def load_team_boxscores(
     """Load the feed for chosen seasons (all rows, NULL seasons included, when
     None) into the box-score table: one row per team and game, the older
     vintage's missing columns NULL, NaN percentages NULL. The table is
-    partitioned by season and only the loaded seasons' partitions are
-    replaced."""
-    feed = read_team_boxscores(spark, tables_dir)
-    if seasons is not None:
-        feed = feed.where(F.col("season").isin([int(s) for s in seasons]))
-    path = out_path or table_path(spark, "team_boxscores")
-    return replace_partitions(fd.clean_boxscores(feed), path, ["season"])
+    partitioned by season; a load of chosen seasons replaces their partitions
+    and returns their rows, a load of all replaces the table."""
+    rows = fd.clean_boxscores(of_seasons(read_team_boxscores(spark, tables_dir), seasons))
+    return write_seasons(rows, out_path or table_path(spark, "team_boxscores"), seasons)
+
+
+def of_seasons(rows: DataFrame, seasons: list[int] | None) -> DataFrame:
+    """The rows of the given seasons, or all when None."""
+    return rows if seasons is None else rows.where(F.col("season").isin([int(s) for s in seasons]))
+
+
+def write_seasons(rows: DataFrame, path: str, seasons: list[int] | None) -> DataFrame:
+    """Write a table by season: the whole table when ``seasons`` is None, else only
+    their partitions. Returns the rows written."""
+    write = replace_table if seasons is None else replace_partitions
+    return of_seasons(write(rows, path, ["season"]), seasons)
 
 
 def feed_results(spark: SparkSession, tables_dir: str, seasons: list[int] | None = None) -> DataFrame:
     """The feed pivoted into the results layout (not written), for the given
     seasons or all. A season's rows determine its start date, so selecting
     seasons first changes nothing for them and the filter reaches the scan."""
-    feed = read_team_boxscores(spark, tables_dir)
-    if seasons is not None:
-        feed = feed.where(F.col("season").isin([int(s) for s in seasons]))
-    return fd.feed_to_results(feed)
+    return fd.feed_to_results(of_seasons(read_team_boxscores(spark, tables_dir), seasons))
 
 
 def feed_to_results(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
@@ -71,11 +77,12 @@ def boxscore_game_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fd.boxscore_anomalies(read_team_boxscores(spark, tables_dir))
 
 
-def feed_training(spark: SparkSession, tables_dir: str, open_ended: bool = True) -> DataFrame:
+def feed_training(spark: SparkSession, tables_dir: str, open_ended: bool = True, seasons: list[int] | None = None) -> DataFrame:
     """The daily model's point-in-time training table from the feed (not written):
     mirrored feed results keyed by game, season-to-date means and, by default,
-    the open-ended win ratio."""
-    mirrored = mirror_results(feed_results(spark, tables_dir))
+    the open-ended win ratio. Features never cross seasons, so ``seasons``
+    limits what is read."""
+    mirrored = mirror_results(feed_results(spark, tables_dir, seasons))
     return training_rows(mirrored, ["season"], open_ended=open_ended, lead=["game_id"])
 
 
@@ -90,23 +97,16 @@ def build_training_data(
     mirrored table and the training table (partitioned by season), each
     replaced on rerun, and returns the training table.
 
-    Every table is written by one Spark job whose commit is atomic, so a run
-    stopped midway leaves the earlier state and a restart rewrites each season
-    partition once: no day appears twice. With ``seasons`` only those season
+    Every table is computed before its earlier rows are replaced, and a restart
+    rewrites each season once: no day appears twice. With ``seasons`` only those season
     partitions are rebuilt (features never cross seasons), which is what an
     in-season daily run needs.
     """
     base = out_dir or table_path(spark, "build_training_data")
-    write = replace_table if seasons is None else replace_partitions
-    results = write(feed_results(spark, tables_dir, seasons), f"{base}/feed_results", ["season"])
-    if seasons is not None:
-        results = results.where(F.col("season").isin([int(s) for s in seasons]))
-    mirrored = write(mirror_results(results), f"{base}/feed_mirrored", ["season"])
-    if seasons is not None:
-        mirrored = mirrored.where(F.col("season").isin([int(s) for s in seasons]))
+    results = write_seasons(feed_results(spark, tables_dir, seasons), f"{base}/feed_results", seasons)
+    mirrored = write_seasons(mirror_results(results), f"{base}/feed_mirrored", seasons)
     training = training_rows(mirrored, ["season"], open_ended=open_ended, lead=["game_id"])
-    out = replace_partitions(training, f"{base}/training", ["season"])
-    return out if seasons is None else out.where(F.col("season").isin([int(s) for s in seasons]))
+    return write_seasons(training, f"{base}/training", seasons)
 
 
 def model_inputs_from(training: DataFrame, min_day: int = MODEL_MIN_DAY) -> DataFrame:

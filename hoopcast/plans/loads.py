@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from hoopcast.operators import tournament as tn
 from hoopcast.operators.games import distinct_rows
 from hoopcast.plans import feed, schedule
+from hoopcast.plans.modeling import registry_root
 from hoopcast.schemas import PREDICTIONS_DDL, TRAINING_RUNS_DDL
 from hoopcast.session import table_path
 from hoopcast.sources.sinks import create_table, replace_table
@@ -52,7 +53,9 @@ def load_tourney_seeds(spark: SparkSession, tables_dir: str) -> DataFrame:
     with its fixed schema and checked (no slot named twice in a season) in the
     same job, so a bad delivery of either file stops it."""
     load_tourney_slots(spark, tables_dir).agg(F.count("slot")).collect()
-    return tn.checked_seeds(read_tourney_seeds(spark, tables_dir))
+    seeds = tn.checked_seeds(read_tourney_seeds(spark, tables_dir))
+    seeds.agg(F.count("seed")).collect()  # a later count or selection need not evaluate the check
+    return seeds
 
 
 def load_tourney_slots(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -74,13 +77,15 @@ def load_tourney_slots(spark: SparkSession, tables_dir: str) -> DataFrame:
 def initialize_datasets(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
     """Create the five typed tables and load the results files, the box-score
     feed and the schedule into them, replacing earlier loads. Returns one row
-    per table with its row count."""
+    per table with its row count. Without a ``warehouse``, runs and predictions
+    are the tables that training and prediction jobs append to."""
     base = warehouse or table_path(spark, "warehouse")
+    logs = warehouse or registry_root(spark)
     results = load_game_results(spark, tables_dir, f"{base}/game_results", f"{base}/game_results_quarantine")
     box = feed.load_team_boxscores(spark, tables_dir, out_path=f"{base}/team_boxscores")
     sched = schedule.load_game_schedule(spark, tables_dir, out_path=f"{base}/game_schedule")
-    runs = create_table(spark, f"{base}/training_runs", TRAINING_RUNS_DDL)
-    preds = create_table(spark, f"{base}/predictions", PREDICTIONS_DDL)
+    runs = create_table(spark, f"{logs}/training_runs", TRAINING_RUNS_DDL)
+    preds = create_table(spark, f"{logs}/predictions", PREDICTIONS_DDL)
     counts = [
         df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
         for name, df in [

@@ -1,7 +1,7 @@
 """Writing tables: whole replacement, per-partition replacement and appends.
 
-Every write goes through Spark's commit protocol, so a job stopped midway
-leaves the previous committed state; rerunning replaces rather than appends.
+A table that exists is only touched once its new rows are computed in full, so
+a job that fails leaves the earlier rows; rerunning replaces rather than appends.
 """
 
 from __future__ import annotations
@@ -9,12 +9,23 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from hoopcast.session import shared_dir
+
+
+def _ready(df: DataFrame, path: str) -> DataFrame:
+    """``df``, computed in full if the write will replace rows at ``path``:
+    overwriting removes them before the new ones are computed."""
+    if read_if_present(df.sparkSession, path) is None:
+        return df
+    shared_dir(df.sparkSession)
+    return df.checkpoint()
+
 
 def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` to ``path`` replacing whatever was there, and return the
     table read back, so later stages start from the written files instead of
     recomputing the lineage."""
-    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer = _ready(df, path).write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -25,7 +36,7 @@ def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> Dat
     """Replace only the partitions present in ``df`` (dynamic overwrite), so a
     rerun for some seasons leaves the other seasons untouched."""
     (
-        df.write.mode("overwrite")
+        _ready(df, path).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
         .parquet(path)
