@@ -14,6 +14,7 @@ import struct
 from collections.abc import Iterable, Iterator
 from functools import lru_cache, partial
 from itertools import chain
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hoopcast.llm.bpe import REMEMBERED, tokenizer_spec
+from hoopcast.llm.bpe import REMEMBERED, byte_letters, is_latin, tokenizer_spec
 from hoopcast.llm.common import read_table, stored
 from hoopcast.llm.files import new_folder, open_input, open_output
 
@@ -43,19 +44,22 @@ class WordEncoder(dict):
         self.tokenizer = Tokenizer.from_str(spec)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.letters = self.tokenizer.model.tokenize
+        self.merged = self.tokenizer.model.tokenize
+        self.letters = {b: c for c, b in byte_letters().items()}
 
     def _library(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def __missing__(self, word: str) -> bytes:
-        core = word.rstrip(".,")
-        if not (core.isascii() and core.isalpha()):
+        core = word.rstrip(punctuation)
+        if not (core.isalpha() and is_latin(core)):
             ids = self._library(word)
         elif core != word:  # letters end where punctuation starts
             ids = self[core] + self[word[len(core):]]
         else:  # lower-casing is all that happens to such a word before the merges
-            ids = np.array([t.id for t in self.letters(word.lower())], "<u4").tobytes()
+            core = core.lower()
+            letters = core if core.isascii() else "".join(map(self.letters.__getitem__, core.encode()))
+            ids = b"".join(t.id.to_bytes(4, "little") for t in self.merged(letters))
         if len(word) <= 64:
             if len(self) >= REMEMBERED:
                 self.clear()
@@ -66,7 +70,7 @@ class WordEncoder(dict):
         """The ids of a text as little-endian unsigned 32-bit integers."""
         if any(c in text for c in "\x1c\x1d\x1e\x1f"):  # white space to Python, but not to the tokenizer
             return self._library(text)
-        if text.isascii() and "<|" not in text:
+        if is_latin(text) and "<|" not in text:
             text = text.lower()  # fewer different words
         return b"".join(map(self.__getitem__, text.split()))
 
