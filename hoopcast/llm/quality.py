@@ -23,7 +23,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hoopcast.llm.common import read_table, stored, with_columns_of
+from hoopcast.llm.common import read_table, with_columns_of, written
 
 #: Trusted documents that train the model, taken in the order of a hash; this bounds its size.
 TRAINING_DOCS = 3_000
@@ -56,27 +56,26 @@ def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(sorted({w for t in batch.column(0) for w in (t.as_py() or "").split()}), pa.string())], ["word"])
 
 
-def _interpolated(counts: DataFrame, order: int, lower: DataFrame | None, floor: float) -> tuple[DataFrame, DataFrame]:
+def _interpolated(counts: DataFrame, order: int, lower: DataFrame | None, floor: float) -> tuple[DataFrame, DataFrame | float]:
     """From counts (gram, n) of n-grams of ``order`` words: (gram, p), and each
     context's weight (context, back) for the lower order, whose probabilities
-    are ``lower`` (gram, p), or ``floor`` for every word."""
+    are ``lower`` (gram, p). Single words have one weight, for ``floor``."""
     seen = dict(counts.where("n <= 4").groupBy("n").count().collect())
     n1, n2, n3, n4 = (max(seen.get(i, 0), 1) for i in range(1, 5))
     y = n1 / (n1 + 2 * n2)
     # Kept between 0 and the count itself where few counts are seen.
     off = [min(max(i - (i + 1) * y * b / a, 0.1), i - 0.1) for i, (a, b) in enumerate([(n1, n2), (n2, n3), (n3, n4)], 1)]
     discount = F.when(F.col("n") == 1, off[0]).when(F.col("n") == 2, off[1]).otherwise(off[2])
-    counts = counts.withColumn("context", F.shiftright("gram", BITS) if order > 1 else F.lit(0).cast("long"))
-    sums = counts.groupBy("context").agg(F.sum("n").alias("total"), (F.sum(discount) / F.sum("n")).alias("back"))
-    sums = stored(sums)
+    if lower is None:  # every word has the same context: none
+        total, back = counts.agg(F.coalesce(F.sum("n"), F.lit(1)), F.coalesce(F.sum(discount) / F.sum("n"), F.lit(1.0))).first()
+        return written(counts.select("gram", ((F.col("n") - discount) / total + back * floor).alias("p"))), back
+    counts = counts.withColumn("context", F.shiftright("gram", BITS))
+    sums = written(counts.groupBy("context").agg(F.sum("n").alias("total"), (F.sum(discount) / F.sum("n")).alias("back")))
     own = ((F.col("n") - discount) / F.col("total")).alias("own")
-    if lower is None:
-        grams = counts.join(sums, "context").select("gram", "back", own, F.lit(floor).alias("below"))
-    else:
-        below = lower.select(F.col("gram").alias("rest"), F.col("p").alias("below"))
-        rest = F.expr(f"gram & {(1 << (order - 1) * BITS) - 1}").alias("rest")
-        grams = counts.join(sums, "context").select("gram", "back", own, rest).join(below, "rest")
-    return stored(grams.select("gram", F.expr("own + back * below").alias("p"))), sums.select("context", "back")
+    below = lower.select(F.col("gram").alias("rest"), F.col("p").alias("below"))
+    rest = F.expr(f"gram & {(1 << (order - 1) * BITS) - 1}").alias("rest")
+    grams = counts.join(sums, "context").select("gram", "back", own, rest).join(below, "rest")
+    return written(grams.select("gram", F.expr("own + back * below").alias("p"))), sums.select("context", "back")
 
 
 @dataclass
@@ -121,16 +120,16 @@ def _look_up(table: tuple[np.ndarray, np.ndarray], keys: np.ndarray) -> tuple[np
 def train(texts: DataFrame) -> KneserNey:
     """The model of ``texts`` (one column), which should be a bounded sample."""
     spark = texts.sparkSession
-    texts = stored(texts)
+    texts = written(texts)
     words = texts.mapInArrow(_words, "word string").distinct().toArrow().column(0).to_pylist()
     if len(words) + 2 > 1 << BITS:
         raise ValueError("the training texts have too many different words")
     vocabulary = {w: i for i, w in enumerate(sorted(words), 2)}
     grams = texts.mapInArrow(partial(_trigrams, vocabulary=spark.sparkContext.broadcast(vocabulary)), "gram long")
-    three = stored(grams.groupBy("gram").agg(F.count(F.lit(1)).alias("n")))
+    three = written(grams.groupBy("gram").agg(F.count(F.lit(1)).alias("n")))
     # Lower orders count in how many different contexts an n-gram occurs.
-    two = stored(three.groupBy(F.expr(f"gram & {(1 << 2 * BITS) - 1}").alias("gram")).agg(F.count(F.lit(1)).alias("n")))
-    one = stored(two.groupBy(F.expr(f"gram & {(1 << BITS) - 1}").alias("gram")).agg(F.count(F.lit(1)).alias("n")))
+    two = written(three.groupBy(F.expr(f"gram & {(1 << 2 * BITS) - 1}").alias("gram")).agg(F.count(F.lit(1)).alias("n")))
+    one = written(two.groupBy(F.expr(f"gram & {(1 << BITS) - 1}").alias("gram")).agg(F.count(F.lit(1)).alias("n")))
     floor = 1 / (len(words) + 1)
     p1, back0 = _interpolated(one, 1, None, floor)
     p2, back1 = _interpolated(two, 2, p1, floor)
@@ -141,8 +140,7 @@ def train(texts: DataFrame) -> KneserNey:
         order = np.argsort(keys)
         return keys[order], np.log(values[order])
 
-    unseen = back0.first()
-    log_words, after_one = np.full(len(words) + 2, np.log(floor * (unseen["back"] if unseen else 1))), np.zeros(len(words) + 2)
+    log_words, after_one = np.full(len(words) + 2, np.log(floor * back0)), np.zeros(len(words) + 2)
     keys, values = table(p1)
     log_words[keys] = values
     keys, values = table(back1)
@@ -186,13 +184,13 @@ def judge(docs: DataFrame, labels: DataFrame, training_docs: int = TRAINING_DOCS
     sample = sample.orderBy(F.xxhash64(F.lit(1), "_trusted")).limit(training_docs)
     # The sample has training_docs rows at most.
     model = train(docs.join(F.broadcast(sample), F.col("doc_id") == F.col("_trusted"), "left_semi").select("text"))
-    scored = stored(surprises(docs, model))
-    held_out = stored(scored.join(trusted.where(half == 1), F.col("doc_id") == F.col("_trusted"), "left_semi"))
+    scored = written(surprises(docs, model))
+    held_out = written(scored.join(trusted.where(half == 1), F.col("doc_id") == F.col("_trusted"), "left_semi"))
 
     # One row for each language with enough trusted documents, and one for all.
     overall = held_out.agg(F.sum("surprise") / F.greatest(F.sum("n_words"), F.lit(1))).first()[0] or 0.0
     usual = held_out.groupBy("lang").agg((F.sum("surprise") / F.greatest(F.sum("n_words"), F.lit(1))).alias("usual"), F.count(F.lit(1)).alias("n"))
-    usual = stored(usual.where((F.col("n") >= MIN_TRUSTED) & F.col("lang").isNotNull()).select("lang", "usual"))
+    usual = written(usual.where((F.col("n") >= MIN_TRUSTED) & F.col("lang").isNotNull()).select("lang", "usual"))
     mean = (F.col("surprise") + PRIOR_WORDS * F.coalesce("usual", F.lit(overall))) / (F.col("n_words") + PRIOR_WORDS)
     tried = held_out.join(usual, "lang", "left").select("lang", "usual", mean.alias("mean"))
     most = tried.agg(F.percentile_approx("mean", trusted_share, 10_000)).first()[0]
