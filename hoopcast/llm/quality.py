@@ -196,7 +196,8 @@ def judge(docs: DataFrame, labels: DataFrame, training_docs: int = TRAINING_DOCS
     most = tried.agg(F.percentile_approx("mean", trusted_share, 10_000)).first()[0]
     limits = tried.where("usual is not null").groupBy("lang").agg(F.percentile_approx("mean", trusted_share, 10_000).alias("limit"))
     limit = F.coalesce("limit", F.lit(most).cast("double"))
-    judged = scored.join(usual.join(limits, "lang"), "lang", "left").select("doc_id", "lang", "n_words", mean.alias("mean"), limit.alias("limit"))
+    # Written first, so that Spark knows its size and need not deal all documents by language.
+    judged = scored.join(written(usual.join(limits, "lang")), "lang", "left").select("doc_id", "lang", "n_words", mean.alias("mean"), limit.alias("limit"))
     return judged.select(
         "doc_id", "lang", "n_words", F.exp("mean").alias("perplexity"), F.exp("limit").alias("threshold"),
         F.coalesce((F.col("mean") <= F.col("limit")) | (F.col("n_words") == 0), F.lit(True)).alias("kept"))
