@@ -17,6 +17,7 @@ from hoopcast.plans import feed, schedule
 from hoopcast.plans.modeling import registry_root
 from hoopcast.schemas import PREDICTIONS_DDL, TRAINING_RUNS_DDL
 from hoopcast.session import table_path
+from hoopcast.sources.files import read_results_files
 from hoopcast.sources.sinks import create_table, replace_table
 from hoopcast.sources.tables import read_game_results, read_tourney_seeds, read_tourney_slots
 
@@ -28,13 +29,16 @@ def valid_result():
 
 
 def load_game_results(
-    spark: SparkSession, tables_dir: str, out_path: str | None = None, quarantine_path: str | None = None
+    spark: SparkSession, tables_dir: str, out_path: str | None = None, quarantine_path: str | None = None,
+    csv_dir: str | None = None,
 ) -> DataFrame:
-    """Load the four results files (read with the fixed 36-column schema) into
+    """Load all results, from the four CSV files in ``csv_dir`` if it is given, else
+    from the ``game_results`` table (both with the fixed 36-column schema), into
     the results table: exact repeats once, invalid rows written to a
     quarantine table with the same columns instead, the table partitioned by
     season and replaced as a whole. Returns the loaded table."""
-    rows = distinct_rows(read_game_results(spark, tables_dir)).withColumn("_valid", valid_result())
+    source = read_results_files(spark, csv_dir) if csv_dir else read_game_results(spark, tables_dir)
+    rows = distinct_rows(source).withColumn("_valid", valid_result())
     path = out_path or table_path(spark, "game_results")
     qpath = quarantine_path or table_path(spark, "game_results_quarantine")
     columns = [c for c in rows.columns if c != "_valid"]
@@ -74,14 +78,15 @@ def load_tourney_slots(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def initialize_datasets(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
+def initialize_datasets(spark: SparkSession, tables_dir: str, warehouse: str | None = None, csv_dir: str | None = None) -> DataFrame:
     """Create the five typed tables and load the results files, the box-score
     feed and the schedule into them, replacing earlier loads. Returns one row
     per table with its row count. Without a ``warehouse``, runs and predictions
-    are the tables that training and prediction jobs append to."""
+    are the tables that training and prediction jobs append to. With
+    ``csv_dir`` the results come from the delivered CSV files there."""
     base = warehouse or table_path(spark, "warehouse")
     logs = warehouse or registry_root(spark)
-    results = load_game_results(spark, tables_dir, f"{base}/game_results", f"{base}/game_results_quarantine")
+    results = load_game_results(spark, tables_dir, f"{base}/game_results", f"{base}/game_results_quarantine", csv_dir)
     box = feed.load_team_boxscores(spark, tables_dir, out_path=f"{base}/team_boxscores")
     sched = schedule.load_game_schedule(spark, tables_dir, out_path=f"{base}/game_schedule")
     runs = create_table(spark, f"{logs}/training_runs", TRAINING_RUNS_DDL)

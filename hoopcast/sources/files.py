@@ -7,11 +7,21 @@ the order of its lines), so the reader keeps each line's 0-based position.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hoopcast.schemas import GAME_RESULTS_DDL, TOURNEY_SLOTS_DDL
 
+# The delivered results files, each with the gender and phase of its games.
+RESULTS_FILES = {
+    "MRegularSeasonDetailedResults.csv": ("M", "regular"),
+    "MNCAATourneyDetailedResults.csv": ("M", "tourney"),
+    "WRegularSeasonDetailedResults.csv": ("W", "regular"),
+    "WNCAATourneyDetailedResults.csv": ("W", "tourney"),
+}
+
 # Results file columns in file order (the loaded table adds gender and phase).
 RESULTS_FILE_DDL = GAME_RESULTS_DDL.rsplit(", gender STRING", 1)[0]
 
@@ -23,6 +33,12 @@ def read_results_csv(spark: SparkSession, path: str, gender: str, phase: str) ->
     return df.withColumns({"gender": F.lit(gender), "phase": F.lit(phase)})
 
 
+def read_results_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The four results files of a delivery as one table; a missing file is an error."""
+    parts = [read_results_csv(spark, f"{folder.rstrip('/')}/{name}", *kind) for name, kind in RESULTS_FILES.items()]
+    return reduce(DataFrame.unionByName, parts)
+
+
 def read_seeds_csv(spark: SparkSession, path: str, tournament: str) -> DataFrame:
     """A seed file (Seed,TeamID) with the tournament and each line's 0-based
     position. A seed file has one line per team of a field (at most 68), so

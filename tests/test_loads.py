@@ -23,6 +23,20 @@ def test_results_load_quarantines_and_replaces(spark, scratch):
     assert spark.read.parquet(quarantine).count() == 2
 
 
+def test_results_load_from_delivered_files(spark, sf001, scratch):
+    from hoopcast.sources.files import RESULTS_FILES
+    from hoopcast.sources.tables import read_game_results
+
+    delivery = os.path.join(scratch, "delivery")
+    for name, (gender, phase) in RESULTS_FILES.items():
+        part = read_game_results(spark, sf001).where((F.col("gender") == gender) & (F.col("phase") == phase))
+        part.drop("gender", "phase").write.option("header", True).csv(os.path.join(delivery, name))
+    from_files = loads.load_game_results(spark, scratch, os.path.join(scratch, "a"), os.path.join(scratch, "qa"), csv_dir=delivery)
+    from_table = loads.load_game_results(spark, sf001, os.path.join(scratch, "b"), os.path.join(scratch, "qb"))
+    assert from_files.count() == from_table.count() > 0
+    assert from_files.exceptAll(from_table).isEmpty()
+
+
 def test_seed_labels_are_checked(spark):
     # Made-up seed lines: one label is malformed.
     seeds = spark.createDataFrame([("M", "W01", 1, 0), ("M", "W1", 2, 1)], "tournament string, seed string, teamid int, pos int")
