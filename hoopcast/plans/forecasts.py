@@ -24,7 +24,7 @@ from hoopcast.operators import metrics
 from hoopcast.plans import modeling as md
 from hoopcast.plans import schedule, tournament
 from hoopcast.plans.evaluation import labelled
-from hoopcast.plans.feed import feed_training, model_inputs_from
+from hoopcast.plans.feed import feed_training, model_inputs_from, of_seasons
 from hoopcast.plans.history import create_training_data
 from hoopcast.schemas import PREDICTIONS_DDL
 from hoopcast.session import table_path
@@ -83,13 +83,17 @@ def predict_slate(
     date: str = schedule.SLATE_DATE,
     model_id: str | None = None,
     predictions_path: str | None = None,
+    training: DataFrame | None = None,
 ) -> DataFrame:
     """Score one date's scheduled games with a saved three-member model (the
     given run, or the latest trained on the current feed) and append the
-    spreads to the predictions table. Games are matched by id."""
+    spreads to the predictions table. Games are matched by id. Features come from
+    ``training``, a feed training table, if it is given, else from the feed."""
     sched = schedule.schedule_rows(spark, tables_dir)
     games = schedule.games_on(sched, date)
-    features = schedule.game_features(games, feed_training(spark, tables_dir, seasons=schedule.seasons_of(date)))
+    seasons = schedule.seasons_of(date)
+    known = feed_training(spark, tables_dir, seasons=seasons) if training is None else of_seasons(training, seasons)
+    features = schedule.game_features(games, known)
     scored = _score_games(spark, tables_dir, features, model_id)
     names = games.select("id", "home_display_name", "away_display_name")
     out = scored.join(names, "id").select(
@@ -254,9 +258,11 @@ def daily_refresh(
     retrain_after_days: int = 7,
     warehouse: str | None = None,
 ) -> DataFrame:
-    """In-season daily job: reload the current season's feed rows, rebuild the
-    training table, retrain when the latest run is older than
-    ``retrain_after_days`` (or there is none), and predict the next slate.
+    """In-season daily job: reload the current season's feed rows, rebuild its
+    training rows, retrain when this warehouse's latest run is older than
+    ``retrain_after_days`` (or there is none), and predict the next slate. The
+    first run in a warehouse loads every season. Models and features both come
+    from the warehouse's training table.
 
     Returns the predictions appended for that date (none when no games are
     left)."""
@@ -266,19 +272,23 @@ def daily_refresh(
     from hoopcast.schemas import TRAINING_RUNS_DDL
 
     base = warehouse or table_path(spark, "daily_refresh")
-    season = schedule.schedule_rows(spark, tables_dir).agg(F.max("season")).first()[0]
-    fp.load_team_boxscores(spark, tables_dir, seasons=[season], out_path=f"{base}/team_boxscores")
-    fp.build_training_data(spark, tables_dir, out_dir=f"{base}/features", seasons=[season])
-    date = date or next_slate_date(spark, tables_dir)
-    runs = read_if_present(spark, f"{md.registry_root(spark)}/training_runs", TRAINING_RUNS_DDL)
+    seasons = None
+    if read_if_present(spark, f"{base}/features/training") is not None:
+        seasons = [schedule.schedule_rows(spark, tables_dir).agg(F.max("season")).first()[0]]
+    fp.load_team_boxscores(spark, tables_dir, seasons=seasons, out_path=f"{base}/team_boxscores")
+    fp.build_training_data(spark, tables_dir, out_dir=f"{base}/features", seasons=seasons)
+    training = spark.read.parquet(f"{base}/features/training")
+    runs = read_if_present(spark, f"{base}/training_runs", TRAINING_RUNS_DDL)
     latest = runs.agg(F.max("trainingtimestamp")).first()[0] if runs is not None else None
     now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     if latest is None or now - latest > dt.timedelta(days=retrain_after_days):
-        trained = md.train_ensemble(spark, daily_rows(spark, tables_dir))
-        location = trained.first()["filelocation"]
+        # A run that the registry has for exactly these rows serves as well as a new one.
+        run = md.latest_run(spark, model_inputs_from(training))
+        append_by_name(run, f"{base}/training_runs", TRAINING_RUNS_DDL)
     else:
-        location = runs.where(F.col("trainingtimestamp") == latest).first()["filelocation"]
-    model_id = location.rstrip("/").split("/")[-2]
+        run = runs.where(F.col("trainingtimestamp") == latest)
+    model_id = run.first()["filelocation"].rstrip("/").split("/")[-2]
+    date = date or next_slate_date(spark, tables_dir)
     if date is None:
         return spark.createDataFrame([], PREDICTIONS_DDL)
-    return predict_slate(spark, tables_dir, date, model_id=model_id, predictions_path=f"{base}/predictions")
+    return predict_slate(spark, tables_dir, date, model_id=model_id, predictions_path=f"{base}/predictions", training=training)

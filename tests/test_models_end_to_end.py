@@ -6,6 +6,8 @@ from pyspark.errors import AnalysisException
 from hoopcast.plans import forecasts, loads
 from hoopcast.plans import modeling as md
 
+GAME_DAY = "2024-02-19"  # two games
+
 
 @pytest.fixture()
 def few_rounds(monkeypatch, spark, scratch):
@@ -46,7 +48,21 @@ def test_runs_and_predictions_are_counted(spark, sf001, few_rounds):
     runs = md.train_ensemble(spark, forecasts.daily_rows(spark, sf001), max_rounds=3, root=md.registry_root(spark))
     assert runs.count() == 3
     model_id = runs.first()["filelocation"].split("/")[-2]
-    slate = forecasts.predict_slate(spark, sf001, model_id=model_id)
-    assert slate.where("pred_spread is null").isEmpty()
+    slate = forecasts.predict_slate(spark, sf001, GAME_DAY, model_id=model_id)
+    assert slate.count() == 2 and slate.where("pred_spread is null").isEmpty()
     counts = {r["table_name"]: r["row_count"] for r in loads.initialize_datasets(spark, sf001).collect()}
     assert (counts["training_runs"], counts["predictions"]) == (3, slate.count())
+
+
+def test_daily_refresh_works_from_its_own_tables(spark, sf001, few_rounds, scratch, monkeypatch):
+    monkeypatch.setattr(md, "latest_run", lambda spark, rows: md.train_ensemble(spark, rows, max_rounds=3))
+    warehouse = f"{scratch}/warehouse"
+    first = forecasts.daily_refresh(spark, sf001, date=GAME_DAY, warehouse=warehouse)
+    assert not first.isEmpty() and first.where("pred_spread is null").isEmpty()
+    seasons = spark.read.parquet(f"{warehouse}/features/training").select("season").distinct().count()
+    assert seasons > 1
+    # The next day reuses the run and gets the same spreads.
+    second = forecasts.daily_refresh(spark, sf001, date=GAME_DAY, warehouse=warehouse)
+    assert spark.read.parquet(f"{warehouse}/training_runs").count() == 3
+    assert spark.read.parquet(f"{warehouse}/features/training").select("season").distinct().count() == seasons
+    assert sorted(map(str, second.collect())) == sorted(map(str, first.collect()))
