@@ -31,7 +31,7 @@ TRAINING_DOCS = 3_000
 TRUSTED_SHARE = 0.99
 #: Words at the average of trusted text that a document's mean is computed with, as short texts vary more.
 PRIOR_WORDS = 20
-#: Trusted documents a language needs for a threshold of its own.
+#: Trusted documents a language needs for a threshold; without one, its documents are kept.
 MIN_TRUSTED = 50
 BITS = 21
 
@@ -174,9 +174,10 @@ def judge(docs: DataFrame, labels: DataFrame, training_docs: int = TRAINING_DOCS
     not toxic. One half of them, up to ``training_docs``, trains the model; the
     other half gives the threshold of each language: the perplexity that
     ``trusted_share`` of them stay below. Languages with few trusted documents,
-    and a null language, take the threshold of all. Texts without words have the
-    average perplexity of trusted text; they and, if nothing is trusted,
-    all documents are kept. Ids may repeat; rows that do are judged one by one.
+    and a null language, have no threshold, as other languages say nothing about
+    theirs: all their documents are kept. So are texts without words, which have
+    the average perplexity of trusted text. Ids may repeat; rows that do are
+    judged one by one.
     """
     trusted = labels.where("quality = 1 and coalesce(toxic, 0) = 0").select(F.col("doc_id").alias("_trusted")).distinct()
     half = F.pmod(F.xxhash64("_trusted"), F.lit(2))
@@ -187,17 +188,13 @@ def judge(docs: DataFrame, labels: DataFrame, training_docs: int = TRAINING_DOCS
     scored = written(surprises(docs, model))
     held_out = written(scored.join(trusted.where(half == 1), F.col("doc_id") == F.col("_trusted"), "left_semi"))
 
-    # One row for each language with enough trusted documents, and one for all.
     overall = held_out.agg(F.sum("surprise") / F.greatest(F.sum("n_words"), F.lit(1))).first()[0] or 0.0
     usual = held_out.groupBy("lang").agg((F.sum("surprise") / F.greatest(F.sum("n_words"), F.lit(1))).alias("usual"), F.count(F.lit(1)).alias("n"))
     usual = written(usual.where((F.col("n") >= MIN_TRUSTED) & F.col("lang").isNotNull()).select("lang", "usual"))
     mean = (F.col("surprise") + PRIOR_WORDS * F.coalesce("usual", F.lit(overall))) / (F.col("n_words") + PRIOR_WORDS)
-    tried = held_out.join(usual, "lang", "left").select("lang", "usual", mean.alias("mean"))
-    most = tried.agg(F.percentile_approx("mean", trusted_share, 10_000)).first()[0]
-    limits = tried.where("usual is not null").groupBy("lang").agg(F.percentile_approx("mean", trusted_share, 10_000).alias("limit"))
-    limit = F.coalesce("limit", F.lit(most).cast("double"))
+    limits = held_out.join(usual, "lang").groupBy("lang").agg(F.percentile_approx(mean, trusted_share, 10_000).alias("limit"))
     # Written first, so that Spark knows its size and need not deal all documents by language.
-    judged = scored.join(written(usual.join(limits, "lang")), "lang", "left").select("doc_id", "lang", "n_words", mean.alias("mean"), limit.alias("limit"))
+    judged = scored.join(written(usual.join(limits, "lang")), "lang", "left").select("doc_id", "lang", "n_words", mean.alias("mean"), "limit")
     return judged.select(
         "doc_id", "lang", "n_words", F.exp("mean").alias("perplexity"), F.exp("limit").alias("threshold"),
         F.coalesce((F.col("mean") <= F.col("limit")) | (F.col("n_words") == 0), F.lit(True)).alias("kept"))

@@ -60,6 +60,17 @@ def test_quality_filter_rejects_noise(spark):
     assert quality.judge(docs.limit(0), labels).count() == 0
 
 
+def test_language_without_trusted_text_is_kept(spark):
+    rng = random.Random(2)
+    texts = {lang: [" ".join(rng.choices([f"{lang}{i}" for i in range(60)], k=60)) for _ in range(300)] for lang in ("en", "de")}
+    rows = [(1000 * n + i, t, lang, "s", 0) for n, lang in enumerate(texts) for i, t in enumerate(texts[lang])]
+    rows += [(5000, texts["de"][0], None, "s", 0), (5001, texts["de"][0], "en", "s", 0)]
+    labels = spark.createDataFrame([(i, 1, 0) for i in range(250)], "doc_id long, quality int, toxic int")
+    got = {r["doc_id"]: r for r in quality.judge(spark.createDataFrame(rows, DOCS), labels).collect()}
+    assert all(got[1000 + i]["kept"] and got[1000 + i]["threshold"] is None for i in range(300))
+    assert got[5000]["kept"] and not got[5001]["kept"]
+
+
 def test_archives_round_trip(spark, scratch):
     big, long = "<p>é</p>" * 300, "0123456789" * 5000
     html = {1: big, 2: "small", 3: None, 4: big, 5: "small", 6: long, 7: long + "x", 8: big, 9: "a\r\n\r\nWARC/1.1\r\n" * 90}
