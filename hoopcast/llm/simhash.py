@@ -20,10 +20,11 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
-from hoopcast.llm.common import read_table, stored, with_columns_of
+from hoopcast.llm.common import free_name, read_table, stored, with_columns_of, written
 from hoopcast.llm.components import components
 
 SHINGLE_WORDS = 3
@@ -60,10 +61,11 @@ def _fingerprint_batches(batches: Iterator[pa.RecordBatch], words: int) -> Itera
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(prints.view(np.int64))], ["_id", "_print"])
 
 
-def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = SHINGLE_WORDS) -> DataFrame:
+def fingerprints(docs: DataFrame, id_: Column, text_col: str = "text", words: int = SHINGLE_WORDS) -> DataFrame:
     """(_id, _print) for every row of ``docs``."""
-    source = docs.select(F.col(f"`{id_col}`").cast("long").alias("_id"), F.col(f"`{text_col}`").alias("_text"))
-    return source.mapInArrow(partial(_fingerprint_batches, words=words), "_id long, _print long")
+    source = docs.select(id_.alias("_id"), F.col(f"`{text_col}`").alias("_text"))
+    schema = StructType([source.schema["_id"], StructField("_print", LongType())])
+    return source.mapInArrow(partial(_fingerprint_batches, words=words), schema)
 
 
 def _pairs(a0: np.ndarray, a1: np.ndarray, b0: np.ndarray, b1: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -172,6 +174,19 @@ def near_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     return by_trie.mapInArrow(partial(_links, max_bits=max_bits), "a long, b long")
 
 
+def smallest_ids(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
+    """(_print, component_id) for every fingerprint of ``prints`` (_id, _print):
+    the smallest id that can be reached through links."""
+    # Equal fingerprints are one node, under their smallest id; a node without one stands under no id that occurs.
+    distinct = stored(prints.groupBy("_print").agg(F.min("_id").alias("_first")))
+    nodes = distinct.select("_print", F.col("_print").alias("_first"))
+    group = components(near_links(nodes, max_bits))
+    grouped = distinct.join(group, distinct["_print"] == group["node"], "left")
+    grouped = grouped.select("_print", "_first", F.coalesce("component", "_print").alias("_group"))
+    smallest = grouped.groupBy("_group").agg(F.min("_first").alias("component_id"))
+    return stored(grouped.join(smallest, "_group").select("_print", "component_id"))
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """``id_col``, ``fingerprint`` (16 hex digits) and ``component_id``, the
     smallest id that can be reached through links, for every row of ``docs``.
@@ -181,16 +196,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     A row without an id has no component of its own; it gets that of the rows
     with ids which it is linked to, or null. Other columns are not read.
     """
-    prints = stored(fingerprints(docs, id_col, text_col, words))
-    # Equal fingerprints are one node, under their smallest id; a node without one stands under no id that occurs.
-    distinct = stored(prints.groupBy("_print").agg(F.min("_id").alias("_first")))
-    nodes = distinct.select("_print", F.col("_print").alias("_first"))
-    group = components(near_links(nodes, max_bits))
-    grouped = distinct.join(group, distinct["_print"] == group["node"], "left")
-    grouped = grouped.select("_print", "_first", F.coalesce("component", "_print").alias("_group"))
-    smallest = grouped.groupBy("_group").agg(F.min("_first").alias("component_id"))
-    named = stored(grouped.join(smallest, "_group").select("_print", "component_id"))
-    return prints.join(named, "_print").select(
+    prints = stored(fingerprints(docs, F.col(f"`{id_col}`").cast("long"), text_col, words))
+    return prints.join(smallest_ids(prints, max_bits), "_print").select(
         F.col("_id").alias(id_col), F.lower(F.lpad(F.hex("_print"), 16, "0")).alias("fingerprint"), "component_id")
 
 
@@ -200,6 +207,11 @@ def simhash_near_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def one_of_each_group(docs: DataFrame) -> DataFrame:
-    """The documents of ``docs`` with the smallest id of their group; same columns."""
-    leaders = near_duplicates(docs).select("component_id").distinct()
-    return with_columns_of(docs.join(leaders, F.col("doc_id") == F.col("component_id"), "left_semi"), docs)
+    """One row of each group of near-duplicates, with the smallest id of the
+    group or, if no row has an id, without one; same columns."""
+    # Ids can be missing or repeat, so rows are told apart by a number, written with them so that it stays the same.
+    row = free_name(docs, "_row")
+    rows = written(docs.withColumn(row, F.monotonically_increasing_id()))
+    id_ = F.struct(F.col("doc_id").isNull().alias("missing"), F.col("doc_id").cast("long").alias("id"), F.col(row).alias("row"))
+    leaders = smallest_ids(stored(fingerprints(rows, id_))).select(F.col("component_id.row").alias("_leader")).distinct()
+    return with_columns_of(rows.join(leaders, F.col(row) == F.col("_leader"), "left_semi"), docs)

@@ -131,6 +131,14 @@ def test_near_duplicates_of_odd_rows(spark):
     assert simhash.near_duplicates(frame(spark, [])).count() == 0
 
 
+def test_one_row_of_each_group_without_or_with_repeated_ids(spark):
+    base, other = (" ".join(f"{w}{i}" for i in range(400)) for w in ("word", "term"))
+    docs = frame(spark, [base, base, base + " more", other, other, "alone", "alone too"], [3, 3, None, None, None, None, 5])
+    kept = simhash.one_of_each_group(docs.repartition(3))
+    assert kept.columns == docs.columns
+    assert sorted((r["text"], r["doc_id"]) for r in kept.collect()) == sorted([(base, 3), (other, None), ("alone", None), ("alone too", 5)])
+
+
 def test_components_of_a_long_chain(spark):
     chain = spark.createDataFrame([(i, i + 1) for i in range(60)] + [(100, 101), (101, 100), (7, 7)], "a long, b long")
     assert {r["node"]: r["component"] for r in components(chain).collect()} == {i: 0 for i in range(1, 61)} | {101: 100}
