@@ -27,7 +27,7 @@ def written(df: DataFrame) -> DataFrame:
     """Like ``stored``, but as a compressed table, which takes a fraction of the
     disk where most columns are numbers."""
     path = fresh_path(df.sparkSession, "kept")
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

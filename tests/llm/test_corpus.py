@@ -71,6 +71,19 @@ def test_language_without_trusted_text_is_kept(spark):
     assert got[5000]["kept"] and not got[5001]["kept"]
 
 
+def test_archives_have_a_record_for_every_row(spark, scratch):
+    long = "<p>text</p>" * 200
+    rows = [(None, "u1", "no id"), (None, "u2", long), (7, "u3", "first"), (7, "u4", "second, longer" * 90), (7, "u3", "first"), (8, "u5", long), (None, None, None)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    chunks = warc.read_archives(warc.write_archives(pages.repartition(3), scratch, chunk_bytes=500)).where("last").collect()
+    assert len({r["record"] for r in chunks}) == len(rows)
+    expected = Counter((i, u, hashlib.sha1((h or "").encode()).hexdigest()) for i, u, h in rows)
+    assert Counter((r["id"], r["url"], r["payload_digest"]) for r in chunks) == expected
+    revisit, = (r for r in chunks if r["record_type"] == "revisit")
+    assert (revisit["url"], revisit["refers_to"]) == ("u2", 8)
+    assert revisit["refers_to_record"] == next(r["record"] for r in chunks if r["id"] == 8)
+
+
 def test_archives_round_trip(spark, scratch):
     big, long = "<p>é</p>" * 300, "0123456789" * 5000
     html = {1: big, 2: "small", 3: None, 4: big, 5: "small", 6: long, 7: long + "x", 8: big, 9: "a\r\n\r\nWARC/1.1\r\n" * 90}
