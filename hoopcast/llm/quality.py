@@ -1,178 +1,277 @@
 """A quality filter from a language model of trusted text.
 
 An interpolated trigram model with modified Kneser-Ney smoothing is trained on
-documents labelled as good. Its counts live in Spark tables dealt out by
-n-gram; joins of counts with the counts of their contexts give the
-probabilities. The sample bounds the finished model, so every task gets a copy
-and adds up its documents where they lie: a shuffled row for each word would
-outweigh the texts many times. A document is rejected if its perplexity
-exceeds what all but a small share of the trusted documents of its language
-have.
+all documents labelled as good that do not set the thresholds. The log
+probability of a word is a sum of weights of the n-grams around it, each
+independent of the others, so a text is scored by looking up its n-grams in one
+table. The table is dealt into shards by n-gram; documents send each shard
+their n-grams, packed, and add up what comes back. They do so in blocks, which
+bounds the disk that the packed n-grams take. A document is rejected if its
+perplexity exceeds what all but a small share of the trusted documents of its
+language have.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from operator import eq
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.dataset as ds
+from pyarrow import fs
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hoopcast.llm.common import read_table, with_columns_of, written
+from hoopcast.session import fresh_path
 
-#: Trusted documents that train the model, taken in the order of a hash; this bounds its size.
-TRAINING_DOCS = 3_000
 #: Share of the trusted documents of a language with a lower perplexity than its threshold.
 TRUSTED_SHARE = 0.99
 #: Words at the average of trusted text that a document's mean is computed with, as short texts vary more.
 PRIOR_WORDS = 20
 #: Trusted documents a language needs for a threshold; without one, its documents are kept.
 MIN_TRUSTED = 50
-BITS = 21
+#: The most frequent n-grams, which every task looks up by itself, so that no shard is asked for them over and over.
+FREQUENT = 100_000
+#: N-grams of a shard, and shards at least.
+SHARD_GRAMS, MIN_SHARDS = 2_000_000, 24
+#: Blocks of documents at most, and documents that are worth one.
+BLOCKS, BLOCK_DOCS = 8, 25_000
+#: Words whose n-grams are packed at once.
+PACKED_WORDS = 500_000
+START, UNKNOWN = 1, 2
+WEIGHTS = tuple[np.ndarray, np.ndarray, np.ndarray]
+PACKED = "shard int, row long, doc_id long, lang string, n_words long, surprise double, rows binary, places binary, grams binary"
+SCORED = "row long, doc_id long, lang string, n_words long, surprise double"
 
 
-def _trigram_ids(ids: np.ndarray) -> np.ndarray:
-    return (ids[:-2] << 2 * BITS) | (ids[1:-1] << BITS) | ids[2:]
+class _Hashes(dict):
+    """64-bit hashes of words, remembered for as many as fit."""
 
+    def __missing__(self, word: str) -> int:
+        import xxhash
 
-def _ids(words: list[str], vocabulary: dict[str, int]) -> np.ndarray:
-    """Word ids behind two start marks (id 0); 1 stands for unknown words."""
-    return np.fromiter((0, 0, *(vocabulary.get(w, 1) for w in words)), np.int64, len(words) + 2)
+        if len(self) >= 500_000:
+            self.clear()
+        self[word] = value = xxhash.xxh64_intdigest(word.encode("utf-8", "surrogatepass"))
+        return value
 
 
-def _trigrams(batches: Iterator[pa.RecordBatch], vocabulary: Broadcast) -> Iterator[pa.RecordBatch]:
+def _hashed(words: list[str], hashes: _Hashes) -> np.ndarray:
+    """Word hashes behind two start marks."""
+    return np.fromiter((START, START, *map(hashes.__getitem__, words)), np.uint64, len(words) + 2)
+
+
+def _pairs(words: np.ndarray) -> np.ndarray:
+    """A hash of each word and the next."""
+    mixed = (words[:-1] * np.uint64(0x9E3779B97F4A7C15)) ^ (words[1:] + np.uint64(0x632BE59BD9B4E019))
+    mixed = (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    return mixed ^ (mixed >> np.uint64(32))
+
+
+def _triples(pairs: np.ndarray) -> np.ndarray:
+    """A hash of each pair and the next; ``TRIPLE`` is the same in SQL."""
+    return pairs[:-1] ^ ((pairs[1:] << np.uint64(1)) | (pairs[1:] >> np.uint64(63)))
+
+
+TRIPLE = "context ^ (shiftleft(rest, 1) | shiftrightunsigned(rest, 63))"
+
+
+def _trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    hashes = _Hashes()
     for batch in batches:
         for text in batch.column(0):
-            yield pa.RecordBatch.from_arrays([pa.array(_trigram_ids(_ids((text.as_py() or "").split(), vocabulary.value)))], ["gram"])
+            pairs = _pairs(_hashed((text.as_py() or "").split(), hashes)).view(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(pairs[:-1]), pa.array(pairs[1:])], ["context", "rest"])
 
 
-def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _bigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    hashes = _Hashes()
     for batch in batches:
-        yield pa.RecordBatch.from_arrays([pa.array(sorted({w for t in batch.column(0) for w in (t.as_py() or "").split()}), pa.string())], ["word"])
+        for text in batch.column(0):
+            words = _hashed((text.as_py() or "").split(), hashes)
+            columns = (_pairs(words)[1:], words[1:-1], words[2:])
+            yield pa.RecordBatch.from_arrays([pa.array(x.view(np.int64)) for x in columns], ["gram", "context", "rest"])
 
 
-def _interpolated(counts: DataFrame, order: int, lower: DataFrame | None, floor: float) -> tuple[DataFrame, DataFrame | float]:
-    """From counts (gram, n) of n-grams of ``order`` words: (gram, p), and each
-    context's weight (context, back) for the lower order, whose probabilities
-    are ``lower`` (gram, p). Single words have one weight, for ``floor``."""
+def _discount(counts: DataFrame) -> Column:
     seen = dict(counts.where("n <= 4").groupBy("n").count().collect())
     n1, n2, n3, n4 = (max(seen.get(i, 0), 1) for i in range(1, 5))
     y = n1 / (n1 + 2 * n2)
     # Kept between 0 and the count itself where few counts are seen.
     off = [min(max(i - (i + 1) * y * b / a, 0.1), i - 0.1) for i, (a, b) in enumerate([(n1, n2), (n2, n3), (n3, n4)], 1)]
-    discount = F.when(F.col("n") == 1, off[0]).when(F.col("n") == 2, off[1]).otherwise(off[2])
-    if lower is None:  # every word has the same context: none
-        total, back = counts.agg(F.coalesce(F.sum("n"), F.lit(1)), F.coalesce(F.sum(discount) / F.sum("n"), F.lit(1.0))).first()
-        return written(counts.select("gram", ((F.col("n") - discount) / total + back * floor).alias("p"))), back
-    counts = counts.withColumn("context", F.shiftright("gram", BITS))
+    return F.when(F.col("n") == 1, off[0]).when(F.col("n") == 2, off[1]).otherwise(off[2])
+
+
+def _interpolated(counts: DataFrame, lower: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """From counts (gram, context, rest, n) and the probabilities ``lower`` (gram, p)
+    of the rests: (gram, n, p, weight), where the weight is what the n-gram adds to
+    the log probability of its rest in its context, and the weights (gram, weight)
+    of the contexts themselves."""
+    discount = _discount(counts)
     sums = written(counts.groupBy("context").agg(F.sum("n").alias("total"), (F.sum(discount) / F.sum("n")).alias("back")))
-    own = ((F.col("n") - discount) / F.col("total")).alias("own")
-    below = lower.select(F.col("gram").alias("rest"), F.col("p").alias("below"))
-    rest = F.expr(f"gram & {(1 << (order - 1) * BITS) - 1}").alias("rest")
-    grams = counts.join(sums, "context").select("gram", "back", own, rest).join(below, "rest")
-    return written(grams.select("gram", F.expr("own + back * below").alias("p"))), sums.select("context", "back")
+    own = counts.join(sums, "context").select("gram", "rest", "n", "back", ((F.col("n") - discount) / F.col("total")).alias("own"))
+    grams = own.join(lower.select(F.col("gram").alias("rest"), F.col("p").alias("below")), "rest")
+    grams = grams.select("gram", "n", F.expr("own + back * below").alias("p"), F.expr("log1p(own / (back * below))").alias("weight"))
+    return grams, sums.select(F.col("context").alias("gram"), F.log("back").alias("weight"))
 
 
 @dataclass
 class KneserNey:
-    """Log probabilities by n-gram and log weights by context; ``grams`` sorted."""
-
-    vocabulary: dict[str, int]
-    words: np.ndarray
-    after_one: np.ndarray
-    bigrams: tuple[np.ndarray, np.ndarray]
-    after_two: tuple[np.ndarray, np.ndarray]
-    trigrams: tuple[np.ndarray, np.ndarray]
-
-    def surprise(self, words: list[str]) -> np.ndarray:
-        """-log p of every word of a text. A word that repeats the one before
-        counts as unknown, or loops of frequent words would pass for fluent text."""
-        ids = _ids(words, self.vocabulary)
-        ids[3:][np.fromiter(map(eq, words[1:], words), bool, max(len(words) - 1, 0))] = 1
-        first, second, word = ids[:-2], ids[1:-1], ids[2:]
-        log_p = self.words[word] + self.after_one[second]
-        known = np.flatnonzero((word != 1) & (second != 1))
-        found, value = _look_up(self.bigrams, (second[known] << BITS) | word[known])
-        log_p[known[found]] = value
-        known = np.flatnonzero((first != 1) & (second != 1))
-        found, value = _look_up(self.after_two, (first[known] << BITS) | second[known])
-        log_p[known[found]] += value
-        known = known[found][word[known[found]] != 1]
-        found, value = _look_up(self.trigrams, (first[known] << 2 * BITS) | (second[known] << BITS) | word[known])
-        log_p[known[found]] = value
-        return -log_p
-
-
-def _look_up(table: tuple[np.ndarray, np.ndarray], keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Which keys the table has, and their values."""
+    """Weights of n-grams: as the last words of a context's continuation (``own``)
+    and as the context of the next word (``next``). ``unknown`` is the log
+    probability of an unknown word, to which the weights are added."""
+
+    path: str
+    shards: int
+    frequent: WEIGHTS
+    unknown: float
+
+
+def _merged(table: pa.Table) -> WEIGHTS:
+    """Sorted n-grams and the sums of their weights."""
+    grams = table.column("gram").to_numpy().view(np.uint64)
+    order = np.argsort(grams)
+    grams = grams[order]
+    starts = np.flatnonzero(np.r_[True, grams[1:] != grams[:-1]]) if len(grams) else np.zeros(0, int)
+    sums = (np.add.reduceat(table.column(c).to_numpy()[order], starts) if len(grams) else np.zeros(0, np.float32) for c in ("own", "next"))
+    return grams[starts], *sums
+
+
+def _look_up(table: WEIGHTS, grams: np.ndarray, final: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which n-grams the table has, and their weights; those that end a text are no context."""
     if not len(table[0]):
-        return np.zeros(len(keys), bool), np.zeros(0)
-    at = np.minimum(np.searchsorted(table[0], keys), len(table[0]) - 1)
-    found = table[0][at] == keys
-    return found, table[1][at[found]]
+        return np.zeros(len(grams), bool), np.zeros(0)
+    at = np.minimum(np.searchsorted(table[0], grams), len(table[0]) - 1)
+    found = table[0][at] == grams
+    at = at[found]
+    return found, table[1][at] + np.where(final[found], 0, table[2][at])
 
 
 def train(texts: DataFrame) -> KneserNey:
-    """The model of ``texts`` (one column), which should be a bounded sample."""
+    """The model of all ``texts`` (one column)."""
     spark = texts.sparkSession
     texts = written(texts)
-    words = texts.mapInArrow(_words, "word string").distinct().toArrow().column(0).to_pylist()
-    if len(words) + 2 > 1 << BITS:
-        raise ValueError("the training texts have too many different words")
-    vocabulary = {w: i for i, w in enumerate(sorted(words), 2)}
-    grams = texts.mapInArrow(partial(_trigrams, vocabulary=spark.sparkContext.broadcast(vocabulary)), "gram long")
-    three = written(grams.groupBy("gram").agg(F.count(F.lit(1)).alias("n")))
+    one_more = F.count(F.lit(1)).alias("n")
+    three = written(texts.mapInArrow(_trigrams, "context long, rest long").groupBy("context", "rest").agg(one_more))
     # Lower orders count in how many different contexts an n-gram occurs.
-    two = written(three.groupBy(F.expr(f"gram & {(1 << 2 * BITS) - 1}").alias("gram")).agg(F.count(F.lit(1)).alias("n")))
-    one = written(two.groupBy(F.expr(f"gram & {(1 << BITS) - 1}").alias("gram")).agg(F.count(F.lit(1)).alias("n")))
-    floor = 1 / (len(words) + 1)
-    p1, back0 = _interpolated(one, 1, None, floor)
-    p2, back1 = _interpolated(two, 2, p1, floor)
-    p3, back2 = _interpolated(three, 3, p2, floor)
-
-    def table(df: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-        keys, values = (c.to_numpy() for c in df.toArrow().columns)
-        order = np.argsort(keys)
-        return keys[order], np.log(values[order])
-
-    log_words, after_one = np.full(len(words) + 2, np.log(floor * back0)), np.zeros(len(words) + 2)
-    keys, values = table(p1)
-    log_words[keys] = values
-    keys, values = table(back1)
-    after_one[keys] = values
-    return KneserNey(vocabulary, log_words, after_one, table(p2), table(back2), table(p3))
-
-
-def _scored(batches: Iterator[pa.RecordBatch], model: Broadcast) -> Iterator[pa.RecordBatch]:
+    parts = texts.mapInArrow(_bigrams, "gram long, context long, rest long").distinct()
+    two = written(parts.join(three.groupBy(F.col("rest").alias("gram")).agg(one_more), "gram"))
+    one = written(two.groupBy(F.col("rest").alias("gram")).agg(one_more))
+
+    discount = _discount(one)
+    words, total, back = one.agg(one_more, F.coalesce(F.sum("n"), F.lit(1)), F.coalesce(F.sum(discount) / F.sum("n"), F.lit(1.0))).first()
+    unknown = back / (words + 1)
+    p1 = one.select("gram", "n", ((F.col("n") - discount) / total + unknown).alias("p"))
+    p2, after_one = _interpolated(two, p1)
+    p2 = written(p2)
+    p3, after_two = _interpolated(three.withColumn("gram", F.expr(TRIPLE)), p2)
+
+    own = [p1.withColumn("weight", F.log(F.col("p") / unknown)), p2, p3]
+    rows = [x.select("gram", "n", F.col("weight").cast("float").alias("own"), F.lit(0).cast("float").alias("next")) for x in own]
+    rows += [x.select("gram", F.lit(0).cast("long").alias("n"), F.lit(0).cast("float").alias("own"), F.col("weight").cast("float").alias("next")) for x in (after_one, after_two)]
+    shards = max(MIN_SHARDS, math.ceil((three.count() + 2 * two.count()) / SHARD_GRAMS))
+    path = fresh_path(spark, "ngrams")
+    dealt = reduce(DataFrame.unionByName, rows).withColumn("shard", F.expr(f"cast(pmod(shiftrightunsigned(gram, 1), {shards}) as int)"))
+    dealt.repartition(shards, "shard").write.option("compression", "zstd").partitionBy("shard").parquet(path)
+    table = spark.read.schema("gram long, n long, own float, next float, shard int").parquet(path)
+    most = table.orderBy(F.desc("n"), "gram").limit(FREQUENT).select("gram").distinct()
+    return KneserNey(path, shards, _merged(table.join(F.broadcast(most), "gram").select("gram", "own", "next").toArrow()), math.log(unknown))
+
+
+def _packed(batches: Iterator[pa.RecordBatch], model: Broadcast) -> Iterator[pa.RecordBatch]:
+    """A row for each document, with the weights of frequent n-grams, and rows of
+    the other n-grams for each shard: ``places`` has twice the document's place in
+    ``rows``, plus one for n-grams that end it."""
+    hashes, schema, held, words_held = _Hashes(), pa.schema([
+        ("shard", pa.int32()), ("row", pa.int64()), ("doc_id", pa.int64()), ("lang", pa.string()), ("n_words", pa.int64()), ("surprise", pa.float64()),
+        ("rows", pa.binary()), ("places", pa.binary()), ("grams", pa.binary())]), [], 0
+    frequent, shards, unknown = model.value.frequent, model.value.shards, model.value.unknown
+
+    def packed() -> pa.RecordBatch:
+        grams = np.concatenate([x for *_, parts in held for x in parts])
+        sizes = np.array([[len(x) for x in parts] for *_, parts in held])
+        places = np.repeat(np.repeat(np.arange(len(held), dtype=np.uint32) * 2, 3), sizes.ravel())
+        places[np.cumsum(sizes.ravel())[sizes.ravel() > 0] - 1] += 1
+        found, weight = _look_up(frequent, grams, places % 2 == 1)
+        sums = np.bincount(places[found] // 2, weight, len(held))
+        rows = [{"shard": row % shards, "row": row, "doc_id": id_, "lang": lang, "n_words": n, "surprise": -n * unknown - sums[i]} for i, (row, id_, lang, n, _) in enumerate(held)]
+        grams, places = grams[~found], places[~found]
+        shard = ((grams >> np.uint64(1)) % np.uint64(shards)).astype(np.uint16 if shards < 1 << 16 else np.int64)
+        order = np.argsort(shard, kind="stable")
+        grams, places, ends = grams[order], places[order], np.cumsum(np.bincount(shard, minlength=shards))
+        numbers = np.array([row for row, *_ in held], np.int64).tobytes()
+        for k, (start, end) in enumerate(zip(np.r_[0, ends[:-1]], ends)):
+            if start < end:
+                rows.append({"shard": k, "rows": numbers, "places": places[start:end].tobytes(), "grams": grams[start:end].tobytes()})
+        return pa.RecordBatch.from_pylist(rows, schema)
+
+    for batch in batches:
+        for row, id_, lang, text in zip(*(batch.column(i) for i in range(4))):
+            words = (text.as_py() or "").split()
+            ids = _hashed(words, hashes)
+            # A word that repeats the one before counts as unknown, or loops of frequent words would pass for fluent text.
+            ids[3:][np.fromiter(map(eq, words[1:], words), bool, max(len(words) - 1, 0))] = UNKNOWN
+            pairs = _pairs(ids)
+            held.append((row.as_py(), id_.as_py(), lang.as_py(), len(words), (ids[1:], pairs, _triples(pairs)) if words else (ids[:0],) * 3))
+            words_held += len(words)
+            if words_held >= PACKED_WORDS:
+                yield packed()
+                held, words_held = [], 0
+    if held:
+        yield packed()
+
+
+def _answered(batches: Iterator[pa.RecordBatch], path: str) -> Iterator[pa.RecordBatch]:
+    """Sums of weights by document, from packed rows in the order of shards."""
+    system, folder = fs.FileSystem.from_uri(path)
+    loaded, table = None, None
     for batch in batches:
-        words, surprise = [], []
-        for text in batch.column(2):
-            each = model.value.surprise((text.as_py() or "").split())
-            words.append(len(each))
-            surprise.append(float(each.sum()))
-        yield pa.RecordBatch.from_arrays(
-            [batch.column(0), batch.column(1), pa.array(words, pa.int64()), pa.array(surprise, pa.float64())], ["doc_id", "lang", "n_words", "surprise"])
+        whole = batch.filter(batch.column("grams").is_null())
+        yield pa.RecordBatch.from_arrays([whole.column(i) for i in range(1, 6)], ["row", "doc_id", "lang", "n_words", "surprise"])
+        asked = batch.filter(batch.column("grams").is_valid())
+        for shard, rows, places, grams in zip(*(asked.column(c) for c in ("shard", "rows", "places", "grams"))):
+            if shard.as_py() != loaded:
+                loaded, at = shard.as_py(), f"{folder}/shard={shard.as_py()}"
+                there = system.get_file_info(at).type == fs.FileType.Directory
+                table = _merged(ds.dataset(at, filesystem=system, format="parquet").to_table(["gram", "own", "next"])) if there else (np.zeros(0),) * 3
+            places = np.frombuffer(places.as_buffer(), np.uint32)
+            found, weight = _look_up(table, np.frombuffer(grams.as_buffer(), np.uint64), places % 2 == 1)
+            rows = np.frombuffer(rows.as_buffer(), np.int64)
+            sums = np.bincount(places[found] // 2, weight, len(rows))
+            some = np.flatnonzero(sums)
+            none = [pa.nulls(len(some), kind) for kind in (pa.int64(), pa.string(), pa.int64())]
+            yield pa.RecordBatch.from_arrays([pa.array(rows[some]), *none, pa.array(-sums[some], pa.float64())], ["row", "doc_id", "lang", "n_words", "surprise"])
 
 
 def surprises(docs: DataFrame, model: KneserNey) -> DataFrame:
     """(doc_id, lang, n_words, surprise): the sum of -log p over each whole text."""
+    spark = docs.sparkSession
     source = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("lang").cast("string").alias("lang"), F.col("text"))
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-    return source.mapInArrow(partial(_scored, model=shared), "doc_id long, lang string, n_words long, surprise double")
-
-
-def judge(docs: DataFrame, labels: DataFrame, training_docs: int = TRAINING_DOCS, trusted_share: float = TRUSTED_SHARE) -> DataFrame:
+    shared, done = spark.sparkContext.broadcast(model), []
+    blocks = min(BLOCKS, max(1, math.ceil(docs.count() / BLOCK_DOCS)))
+    for k in range(blocks):
+        block = source.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)) == k).select(F.monotonically_increasing_id().alias("row"), "doc_id", "lang", "text")
+        asked = block.mapInArrow(partial(_packed, model=shared), PACKED).repartition(model.shards, "shard").sortWithinPartitions("shard")
+        sums = asked.mapInArrow(partial(_answered, path=model.path), SCORED).groupBy("row").agg(
+            F.max("doc_id").alias("doc_id"), F.max("lang").alias("lang"), F.max("n_words").alias("n_words"), F.round(F.sum("surprise"), 4).alias("surprise"))
+        done.append(written(sums.drop("row")))
+        del block, asked, sums
+        spark.sparkContext._jvm.System.gc()  # Spark deletes a block's shuffle files once nothing refers to them
+    return reduce(DataFrame.unionByName, done)
+
+
+def judge(docs: DataFrame, labels: DataFrame, trusted_share: float = TRUSTED_SHARE) -> DataFrame:
     """doc_id, lang, n_words, perplexity, threshold and ``kept`` for every row of
     ``docs`` (doc_id, text, lang).
 
     Trusted are documents that ``labels`` (doc_id, quality, toxic) calls good and
-    not toxic. One half of them, up to ``training_docs``, trains the model; the
-    other half gives the threshold of each language: the perplexity that
+    not toxic. One half of them trains the model; the other half gives the threshold of each language: the perplexity that
     ``trusted_share`` of them stay below. Languages with few trusted documents,
     and a null language, have no threshold, as other languages say nothing about
     theirs: all their documents are kept. So are texts without words, which have
@@ -181,11 +280,8 @@ def judge(docs: DataFrame, labels: DataFrame, training_docs: int = TRAINING_DOCS
     """
     trusted = labels.where("quality = 1 and coalesce(toxic, 0) = 0").select(F.col("doc_id").alias("_trusted")).distinct()
     half = F.pmod(F.xxhash64("_trusted"), F.lit(2))
-    sample = trusted.where(half == 0).join(docs.select("doc_id").distinct(), F.col("_trusted") == F.col("doc_id"), "left_semi")
-    sample = sample.orderBy(F.xxhash64(F.lit(1), "_trusted")).limit(training_docs)
-    # The sample has training_docs rows at most.
-    model = train(docs.join(F.broadcast(sample), F.col("doc_id") == F.col("_trusted"), "left_semi").select("text"))
-    scored = written(surprises(docs, model))
+    model = train(docs.join(trusted.where(half == 0), F.col("doc_id") == F.col("_trusted"), "left_semi").select("text"))
+    scored = surprises(docs, model)
     held_out = written(scored.join(trusted.where(half == 1), F.col("doc_id") == F.col("_trusted"), "left_semi"))
 
     overall = held_out.agg(F.sum("surprise") / F.greatest(F.sum("n_words"), F.lit(1))).first()[0] or 0.0

@@ -35,12 +35,22 @@ def test_mix_meets_targets(spark):
 def test_language_model_sums_to_one(spark):
     texts = spark.createDataFrame([("a b a c a b",), ("b a b",), (None,), ("c c d",)], "text string")
     model = quality.train(texts)
-    for context in (["a", "b"], ["c", "c"], ["d", "x"]):
+    contexts, words = ("a b", "c c", "d x"), ["a", "b", "c", "d", "unknown"]
+    rows = [(10 * n + i, f"{context} {w}".strip(), "en", "s", 0) for n, context in enumerate(contexts) for i, w in enumerate([*words, ""])]
+    surprise = {r["doc_id"]: r["surprise"] for r in quality.surprises(spark.createDataFrame(rows, DOCS), model).collect()}
+    for n, context in enumerate(contexts):
         # Every known word and one unknown; a repeated word counts as unknown, so it is left out of the sum's check.
-        p = {w: float(np.exp(-model.surprise([*context, w])[-1])) for w in [*model.vocabulary, "unknown"]}
-        repeated = context[-1]
+        p = {w: float(np.exp(surprise[10 * n + 5] - surprise[10 * n + i])) for i, w in enumerate(words)}
         assert all(0 < x < 1 for x in p.values())
-        assert sum(x for w, x in p.items() if w != repeated) <= 1 + 1e-9
+        assert sum(x for w, x in p.items() if w != context[-1]) <= 1 + 1e-3
+
+
+def test_all_trusted_text_trains_the_model(spark):
+    docs = spark.range(8_000).selectExpr("id as doc_id", "concat('only', id, ' here', id) as text", "'en' as lang")
+    labels = docs.selectExpr("doc_id", "1 as quality", "0 as toxic")
+    got = quality.judge(docs, labels).groupBy(F.pmod(F.xxhash64("doc_id"), F.lit(2)).alias("half")).agg(F.max("perplexity").alias("most"), F.min("perplexity").alias("least"))
+    most, least = ({r["half"]: r[c] for r in got.collect()} for c in ("most", "least"))
+    assert most[0] < least[1]  # every document of the training half is known to the model
 
 
 def test_quality_filter_rejects_noise(spark):
