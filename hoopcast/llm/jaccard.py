@@ -11,7 +11,9 @@ differences are allowed depends on the size, so sizes fall into bands and a
 signature holds for one band.
 
 Sets that share a signature are compared by sketches first: parity bits, of
-which no more differ than shingles do. The texts of what is left decide.
+which no more differ than shingles do. The texts of what is left decide. Where
+nearly all sets of a group are alike, as in a large group of edited copies,
+they are compared once as a crowd rather than for each signature.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hoopcast.llm.common import read_table, stored, written
@@ -34,8 +36,8 @@ PERCENT = 80
 SPARE = 1
 #: Sketch bits for each difference that a band allows.
 SKETCH_BITS = 3
-#: Sets of one signature beyond which they are compared in blocks of this size.
-BLOCK = 5_000
+#: Sets, and shingles in them, beyond which a group is compared in blocks of this size.
+BLOCK, BLOCK_SHINGLES = 3_000, 4_000_000
 #: Sketch words compared at once, and signatures sent on at once.
 AT_ONCE = 1 << 20
 ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5, 0x85EBCA77C2B2AE63], np.uint64)
@@ -103,6 +105,7 @@ class Bands:
         return int(self.differences(2 * (int(self.edges[band + 1]) - 1)))
 
     def signatures(self, shingled: np.ndarray, band: int) -> np.ndarray:
+        """For each partition, a hash of every choice of its parts that leaves out as many as may differ."""
         most = self.most(band)
         spare = min(SPARE, most)
         parts, inner = -(-(most + 1) // (spare + 1)), spare + 2 if spare else 1
@@ -174,34 +177,8 @@ def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield last
 
 
-def _near(batches: Iterator[pa.RecordBatch], percent: int, every: bool) -> Iterator[pa.RecordBatch]:
-    """Pairs (a, b) that may be linked, from groups (group, side, sig, node, part,
-    n_shingles, sketch) sorted by group and node; ``part`` is what a node is known to belong to.
-
-    Unless ``every``, a group with many such pairs gives one for each node and is named in ``open``.
-    """
-    bands = Bands(percent)
-
-    def pairs(rows: pa.Table) -> pa.RecordBatch:
-        side, node, part, size = (rows.column(c).to_numpy() for c in ("side", "node", "part", "n_shingles"))
-        sketch = np.frombuffer(b"".join(rows.column("sketch").to_pylist()), np.uint64).reshape(len(node), -1)
-        step, found, first, n = max(1, AT_ONCE // sketch.size), [], [], 0
-        for start in range(0, len(node), step):
-            i = slice(start, start + step)
-            differ = np.bitwise_count(sketch[i, None] ^ sketch[None]).sum(axis=2, dtype=np.int64)
-            allowed = bands.differences(size[i, None] + size[None])
-            near = (differ <= allowed) & (abs(size[i, None] - size[None]) <= allowed) & (part[i, None] != part[None])
-            near &= (np.arange(len(node))[i, None] > np.arange(len(node))) & ((side[i, None] != side[None]) | (side[0] == 2))
-            later, earlier = np.nonzero(near)
-            first.append(np.stack([*(x[np.unique(later, return_index=True)[1]] for x in (earlier, later + start))]))
-            n += len(later)
-            if every or n <= 4 * len(node):
-                found.append(np.stack([earlier, later + start]))
-        many = not every and n > 4 * len(node)
-        a, b = np.concatenate(first if many else found, axis=1)
-        named = rows.column("sig")[0].as_py() if many else None
-        return pa.RecordBatch.from_arrays([pa.array(node[a]), pa.array(node[b]), pa.array([named] * len(a), pa.int64())], ["a", "b", "open"])
-
+def _by_group(batches: Iterator[pa.RecordBatch], function) -> Iterator[pa.RecordBatch]:
+    """``function`` of each group's rows, from rows sorted by ``group``."""
     kept = None
     for batch in batches:
         if not batch.num_rows:
@@ -211,10 +188,89 @@ def _near(batches: Iterator[pa.RecordBatch], percent: int, every: bool) -> Itera
         group = rows.column("group").to_numpy()
         starts = np.flatnonzero(np.r_[True, group[1:] != group[:-1]])
         for start, end in zip(starts[:-1], starts[1:]):
-            yield pairs(rows.slice(start, end - start))
+            yield function(rows.slice(start, end - start))
         kept = rows.slice(starts[-1])
     if kept is not None:
-        yield pairs(kept)
+        yield function(kept)
+
+
+def _to_compare(side: np.ndarray) -> np.ndarray:
+    """Rows of two blocks are compared across, those of one block (side 2) with each other."""
+    return (side[:, None] != side) | ((side == 2)[:, None] & ~np.eye(len(side), dtype=bool))
+
+
+def _near(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """Pairs (a, b) that may be linked, from groups (group, side, node, n_shingles,
+    sketch). Where they are many for the group's size, each node that has one is
+    paired with the first such node instead, marked as ``crowd``."""
+    bands = Bands(percent)
+
+    def pairs(rows: pa.Table) -> pa.RecordBatch:
+        side, node, size = (rows.column(c).to_numpy() for c in ("side", "node", "n_shingles"))
+        sketch = np.frombuffer(b"".join(rows.column("sketch").to_pylist()), np.uint64).reshape(len(node), -1)
+        near, step = _to_compare(side), max(1, AT_ONCE // sketch.size)
+        for start in range(0, len(node), step):
+            i = slice(start, start + step)
+            allowed = bands.differences(size[i, None] + size[None])
+            near[i] &= (np.bitwise_count(sketch[i, None] ^ sketch[None]).sum(axis=2, dtype=np.int64) <= allowed) & (abs(size[i, None] - size[None]) <= allowed)
+        crowd = np.count_nonzero(near) > 8 * len(node)
+        if crowd:
+            b = np.flatnonzero(near.any(axis=1))
+            a = np.full(len(b), b[0])
+        else:
+            a, b = np.nonzero(np.triu(near))
+        return pa.RecordBatch.from_arrays([pa.array(node[a]), pa.array(node[b]), pa.array(np.full(len(a), crowd))], ["a", "b", "crowd"])
+
+    return _by_group(batches, pairs)
+
+
+def _in_common(sets: list[np.ndarray]) -> np.ndarray:
+    """The number of elements that each two sets share."""
+    _, element, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    order = np.argsort(element, kind="stable")
+    owner, starts = owner[order], np.cumsum(times) - times
+    common = np.zeros((len(sets), len(sets)), np.float32)
+    # Pairs are counted one by one for elements of few sets, by matrix products for the others.
+    for n in range(2, 33):
+        owners = owner[starts[times == n][:, None] + np.arange(n)]
+        for i, j in combinations(range(n), 2):
+            np.add.at(common, (owners[:, i], owners[:, j]), 1)
+    common += common.T
+    many = np.flatnonzero(times > 32)
+    for at in range(0, len(many), 1024):
+        has = np.zeros((len(sets), len(many[at : at + 1024])), np.float32)
+        for column, e in enumerate(many[at : at + 1024]):
+            has[owner[starts[e] : starts[e] + times[e]], column] = 1
+        common += has @ has.T
+    return common
+
+
+def _joined(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """Pairs (a, b) that connect what is linked in each group (group, side, node, shingled)."""
+
+    def pairs(rows: pa.Table) -> pa.RecordBatch:
+        side, node = rows.column("side").to_numpy(), rows.column("node").to_numpy()
+        sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in rows.column("shingled")]
+        size, common = np.array([len(x) for x in sets]), _in_common(sets)
+        linked = _to_compare(side) & (100 * common >= percent * (size[:, None] + size - common))
+        first, todo = np.arange(len(node)), np.ones(len(node), bool)
+        for start in range(len(node)):
+            reached = np.array([start]) if todo[start] else []
+            while len(reached):
+                todo[reached], first[reached] = False, start
+                reached = np.flatnonzero(linked[reached].any(axis=0) & todo)
+        b = np.flatnonzero(first != np.arange(len(node)))
+        return pa.RecordBatch.from_arrays([pa.array(node[first[b]]), pa.array(node[b])], ["a", "b"])
+
+    return _by_group(batches, pairs)
+
+
+def _sets(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
+    hashes = _Hashes()
+    for batch in batches:
+        found = [_hashed_shingles(text.as_py(), words, hashes).tobytes() for text in batch.column("text")]
+        yield pa.RecordBatch.from_arrays([batch.column("node"), pa.array(found, pa.binary())], ["node", "shingled"])
 
 
 def _linked(batches: Iterator[pa.RecordBatch], percent: int, words: int) -> Iterator[pa.RecordBatch]:
@@ -228,24 +284,38 @@ def _linked(batches: Iterator[pa.RecordBatch], percent: int, words: int) -> Iter
         yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
-def _compared(groups: DataFrame, nodes: DataFrame, percent: int, every: bool) -> DataFrame:
-    """Pairs of ``nodes`` (node, part, n_shingles, own_band, own, next) that share a
-    signature of ``groups`` (sig, node, band, n) and may be linked; large groups are compared in blocks."""
-    blocks = F.ceil(F.col("n") / BLOCK)
-    dealt = groups.join(nodes, "node").withColumn("mine", F.pmod(F.xxhash64("node"), blocks)).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
-    side = F.when(F.col("mine") == F.col("other"), 2).when(F.col("mine") < F.col("other"), 0).otherwise(1)
-    # A block meets itself once, and every other block in one group for both.
-    rows = dealt.select(
-        F.xxhash64("sig", F.least("mine", "other"), F.greatest("mine", "other")).alias("group"), side.alias("side"), "sig", "node", "part",
-        "n_shingles", F.when(F.col("band") == F.col("own_band"), F.col("own")).otherwise(F.col("next")).alias("sketch"))
-    return rows.repartition("group").sortWithinPartitions("group", "node").mapInArrow(partial(_near, percent=percent, every=every), "a long, b long, open long")
+def _in_blocks(rows: DataFrame, blocks: Column) -> DataFrame:
+    """``rows`` (sig, node) with ``group`` and ``side``: each two blocks of a sig's rows form a group."""
+    dealt = rows.withColumn("_of", F.ceil(blocks)).withColumn("_mine", F.pmod(F.xxhash64("node"), F.col("_of")))
+    dealt = dealt.withColumn("_other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_of") - 1)))
+    side = F.when(F.col("_mine") == F.col("_other"), 2).when(F.col("_mine") < F.col("_other"), 0).otherwise(1)
+    return dealt.withColumn("group", F.xxhash64("sig", F.least("_mine", "_other"), F.greatest("_mine", "_other"))).withColumn("side", side)
+
+
+def _grouped(rows: DataFrame) -> DataFrame:
+    return rows.repartition("group").sortWithinPartitions("group", "node")
+
+
+def _texts_of(nodes: DataFrame, texts: DataFrame) -> DataFrame:
+    """One row of ``texts`` (node, text) for each of ``nodes``."""
+    return texts.join(nodes.select("node").distinct(), "node", "left_semi").groupBy("node").agg(F.first("text").alias("text"))
+
+
+def _crowd_links(together: DataFrame, nodes: DataFrame, texts: DataFrame, percent: int, words: int) -> DataFrame:
+    """Links between texts that very many pairs of similar texts connect: each
+    such crowd, joined by ``together`` (a, b), is compared as a whole and exactly."""
+    crowds = components(together)
+    crowds = stored(crowds.unionByName(crowds.select(F.col("component").alias("node"), "component").distinct()).withColumnRenamed("component", "sig"))
+    sizes = crowds.join(nodes.select("node", "n_shingles"), "node").groupBy("sig").agg(F.greatest(F.count(F.lit(1)) / BLOCK, F.sum("n_shingles") / BLOCK_SHINGLES).alias("blocks"))
+    sets = _texts_of(crowds, texts).mapInArrow(partial(_sets, words=words), "node long, shingled binary")
+    rows = _in_blocks(crowds.join(sizes, "sig").join(sets, "node"), F.col("blocks")).select("group", "side", "node", "shingled")
+    return _grouped(rows).mapInArrow(partial(_joined, percent=percent), "a long, b long")
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, percent: int, words: int) -> DataFrame:
     """Those of ``pairs`` (a, b) that are linked, by their ``texts`` (node, text)."""
     pairs = stored(pairs.select("a", "b").distinct())
-    asked = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    found = written(texts.join(asked, "node", "left_semi").groupBy("node").agg(F.first("text").alias("text")))
+    found = written(_texts_of(pairs.select(F.explode(F.array("a", "b")).alias("node")), texts))
     one, other = (found.select(F.col("node").alias(c), F.col("text").alias(f"text_{c}")) for c in "ab")
     return stored(pairs.join(one, "a").join(other, "b").mapInArrow(partial(_linked, percent=percent, words=words), "a long, b long"))
 
@@ -276,15 +346,17 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     nodes = rows.where("own is not null").dropDuplicates(["node"]).withColumn("own_band", F.size(F.filter(edges, lambda x: x <= F.col("n_shingles"))) - 1)
 
     texts = source.select("node", "text")
-    near = stored(_compared(groups, nodes.withColumn("part", F.col("node")), percent, False))
+    sketch = F.when(F.col("band") == F.col("own_band"), F.col("own")).otherwise(F.col("next")).alias("sketch")
+    asked = _in_blocks(groups, F.col("n") / BLOCK).join(nodes, "node").select("group", "side", "node", "n_shingles", sketch)
+    near = stored(_grouped(asked).mapInArrow(partial(_near, percent=percent), "a long, b long, crowd boolean"))
+    links = _crowd_links(near.where("crowd").select("a", "b"), nodes, texts, percent, words)
+    near = near.where("not crowd").select("a", "b").distinct()
+
     # First one pair for each text, which joins most of what belongs together; then all others between different parts.
-    links = _confirmed(near.groupBy("b").agg(F.min("a").alias("a")), texts, percent, words)
-    parts = components(links).select("node", F.col("component").alias("part"))
-    sides = [parts.select(F.col("node").alias(c), F.col("part").alias(f"part_{c}")) for c in "ab"]
+    links = stored(links).unionByName(_confirmed(near.groupBy("b").agg(F.min("a").alias("a")), texts, percent, words))
+    parts = components(links)
+    sides = [parts.select(F.col("node").alias(c), F.col("component").alias(f"part_{c}")) for c in "ab"]
     rest = near.join(sides[0], "a", "left").join(sides[1], "b", "left").where("coalesce(part_a, a) != coalesce(part_b, b)")
-    crowded = groups.join(near.select(F.col("open").alias("sig")).where("sig is not null").distinct(), "sig", "left_semi")
-    known = nodes.join(parts, "node", "left").withColumn("part", F.coalesce("part", "node"))
-    rest = rest.select("a", "b").unionByName(_compared(crowded, known, percent, True).select("a", "b"))
     parts = components(links.unionByName(_confirmed(rest, texts, percent, words)))
 
     joined = rows.select("doc_id", "node", "n_shingles").join(parts, "node", "left").withColumn("part", F.coalesce("component", "node"))
