@@ -12,7 +12,7 @@ from __future__ import annotations
 import argparse
 import sys
 
-from hoopcast.plans import evaluation, feed, forecasts, history, loads, schedule, tournament
+from hoopcast.plans import audits, evaluation, feed, forecasts, history, loads, ratings, schedule, tournament
 from hoopcast.session import build_session
 from hoopcast.streaming import refresh
 
@@ -22,6 +22,7 @@ JOBS = {
     "load_game_schedule": schedule.load_game_schedule,
     "load_tourney_seeds": loads.load_tourney_seeds,
     "initialize_datasets": loads.initialize_datasets,
+    "load_delivered_files": loads.load_delivered_files,
     "source_quality_report": schedule.source_quality_report,
     "reciprocal_results": history.reciprocal_results,
     "game_days": history.game_days,
@@ -48,6 +49,11 @@ JOBS = {
     "all_pairs": tournament.all_pairs,
     "matchup_features": tournament.matchup_features,
     "main_draw_slots": tournament.main_draw_slots,
+    "team_quality": ratings.team_quality,
+    "season_stat_stability": ratings.season_stat_stability,
+    "boxscore_reconciliation": audits.boxscore_reconciliation,
+    "predictions_history": audits.predictions_history,
+    "prediction_scorecard": audits.prediction_scorecard,
     "margin_summary": evaluation.margin_summary,
     "margin_quantiles_approx": evaluation.margin_quantiles_approx,
     "fold_assignment": forecasts.fold_assignment,

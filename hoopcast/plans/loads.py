@@ -12,13 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hoopcast.operators import tournament as tn
-from hoopcast.operators.games import distinct_rows
+from hoopcast.operators.games import combine, distinct_rows
 from hoopcast.plans import feed, schedule
 from hoopcast.plans.modeling import registry_root
-from hoopcast.schemas import PREDICTIONS_DDL, TRAINING_RUNS_DDL
+from hoopcast.schemas import PREDICTIONS_DDL, TOURNEY_SLOTS_DDL, TRAINING_RUNS_DDL
 from hoopcast.session import table_path
-from hoopcast.sources.files import read_results_files
-from hoopcast.sources.sinks import create_table, replace_table
+from hoopcast.sources.files import MALFORMED, SEEDS_FILE, SLOTS_FILE, delivered_lines, results_lines, seed_lines, well_formed
+from hoopcast.sources.sinks import create_table, replace_partitions, replace_table
 from hoopcast.sources.tables import read_game_results, read_tourney_seeds, read_tourney_slots
 
 
@@ -28,6 +28,32 @@ def valid_result():
     return F.coalesce((F.col("wscore") > F.col("lscore")) & (F.col("wteamid") != F.col("lteamid")), F.lit(False))
 
 
+def seasons_named(text) -> list[int] | None:
+    """Seasons as typed, "2024" or "2022, 2023", as a list; None stands for all.
+    Anything but whole numbers is an error."""
+    if text is None:
+        return None
+    parts = [str(part).strip() for part in (text if isinstance(text, (list, tuple)) else str(text).split(","))]
+    if not all(part.isascii() and part.isdigit() for part in parts):
+        raise ValueError(f"seasons must be whole numbers, separated by commas: {text!r}")
+    return [int(part) for part in parts]
+
+
+def store_results(rows: DataFrame, path: str, quarantine_path: str, seasons: list[int] | None = None) -> DataFrame:
+    """Write results: exact repeats once, invalid rows to a quarantine table with
+    the same columns, valid ones partitioned by season. Replaces the whole table,
+    or only ``seasons`` if they are given. Returns the rows as loaded."""
+    columns = rows.columns
+    # Both writes read the same distinct rows; keep them instead of
+    # de-duplicating twice (lost blocks are recomputed from the lineage).
+    rows = distinct_rows(rows).withColumn("_valid", valid_result()).persist(StorageLevel.MEMORY_AND_DISK)
+    replace_table(rows.where(~F.col("_valid")).select(*columns), quarantine_path)
+    valid = rows.where(F.col("_valid")).select(*columns)
+    loaded = replace_table(valid, path, ["season"]) if seasons is None else replace_partitions(valid, path, ["season"]).where(F.col("season").isin(seasons))
+    rows.unpersist()
+    return loaded
+
+
 def load_game_results(
     spark: SparkSession, tables_dir: str, out_path: str | None = None, quarantine_path: str | None = None,
     csv_dir: str | None = None,
@@ -37,18 +63,40 @@ def load_game_results(
     the results table: exact repeats once, invalid rows written to a
     quarantine table with the same columns instead, the table partitioned by
     season and replaced as a whole. Returns the loaded table."""
-    source = read_results_files(spark, csv_dir) if csv_dir else read_game_results(spark, tables_dir)
-    rows = distinct_rows(source).withColumn("_valid", valid_result())
     path = out_path or table_path(spark, "game_results")
     qpath = quarantine_path or table_path(spark, "game_results_quarantine")
-    columns = [c for c in rows.columns if c != "_valid"]
-    # Both writes read the same distinct rows; keep them instead of
-    # de-duplicating twice (lost blocks are recomputed from the lineage).
-    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
-    replace_table(rows.where(~F.col("_valid")).select(*columns), qpath)
-    loaded = replace_table(rows.where(F.col("_valid")).select(*columns), path, ["season"])
-    rows.unpersist()
-    return loaded
+    if not csv_dir:
+        return store_results(read_game_results(spark, tables_dir), path, qpath)
+    lines = results_lines(spark, csv_dir)
+    keep_malformed({"game_results": lines}, f"{qpath}_lines")
+    return store_results(well_formed(lines), path, qpath)
+
+
+def keep_malformed(tables: dict[str, DataFrame], path: str) -> None:
+    """Write the malformed lines of each table's files to ``path``: (table_name, malformed_line)."""
+    parts = [lines.where(F.col(MALFORMED).isNotNull()).select(F.lit(name).alias("table_name"), MALFORMED) for name, lines in tables.items()]
+    replace_table(combine(*parts), path)
+
+
+def load_delivered_files(spark: SparkSession, csv_dir: str, seasons=None, warehouse: str | None = None) -> DataFrame:
+    """Load a delivery of CSV files into the tables ``game_results``,
+    ``tourney_seeds`` and ``tourney_slots`` below ``warehouse``.
+
+    ``seasons`` names the seasons whose results are replaced, as text such as
+    "2022, 2023"; others stay as they are, and so does a named one that the
+    delivery has no valid result of. Lines that do not fit their table go to
+    ``malformed_lines``, results that cannot be to ``game_results_quarantine``.
+    Returns the loaded results."""
+    chosen, base, folder = seasons_named(seasons), warehouse or table_path(spark, "delivered"), csv_dir.rstrip("/")
+    results, seeds = results_lines(spark, folder), seed_lines(spark, f"{folder}/{SEEDS_FILE}")
+    slots = delivered_lines(spark, f"{folder}/{SLOTS_FILE}", TOURNEY_SLOTS_DDL)
+    keep_malformed({"game_results": results, "tourney_seeds": seeds, "tourney_slots": slots}, f"{base}/malformed_lines")
+    replace_table(well_formed(seeds), f"{base}/tourney_seeds")
+    replace_table(well_formed(slots), f"{base}/tourney_slots")
+    rows = well_formed(results)
+    if chosen is not None:
+        rows = rows.where(F.col("season").isin(chosen))
+    return store_results(rows, f"{base}/game_results", f"{base}/game_results_quarantine", chosen)
 
 
 def load_tourney_seeds(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -156,10 +156,14 @@ PREDICTIONS_DDL = (
     "game_id BIGINT, home_display_name STRING, away_display_name STRING"
 )
 
+# The log that daily prediction runs append to: the run, then the predictions table's columns.
+PREDICTION_LOG_DDL = "run_id BIGINT, run_time TIMESTAMP, model_id STRING, slate_date DATE, " + PREDICTIONS_DDL
+
 SOURCE_SCHEMAS = {
     "game_results": GAME_RESULTS_DDL,
     "team_boxscores": TEAM_BOXSCORES_DDL,
     "game_schedule": GAME_SCHEDULE_DDL,
     "tourney_seeds": TOURNEY_SEEDS_DDL,
     "tourney_slots": TOURNEY_SLOTS_DDL,
+    "prediction_log": PREDICTION_LOG_DDL,
 }

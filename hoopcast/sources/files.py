@@ -3,6 +3,10 @@
 Results files carry no gender or phase column: the file they came from names
 both, so the reader adds them. Seed files are ordered (a field's pairs follow
 the order of its lines), so the reader keeps each line's 0-based position.
+
+A line with a wrong number of fields or a field of the wrong type is never
+loaded with NULLs in its place: ``delivered_lines`` marks it as malformed, for
+loading jobs to put into quarantine, and the readers leave it out.
 """
 
 from __future__ import annotations
@@ -26,25 +30,51 @@ RESULTS_FILES = {
 RESULTS_FILE_DDL = GAME_RESULTS_DDL.rsplit(", gender STRING", 1)[0]
 
 
-def read_results_csv(spark: SparkSession, path: str, gender: str, phase: str) -> DataFrame:
-    """One results file (header row, 34 columns) with its gender ('M'/'W')
-    and phase ('regular'/'tourney')."""
-    df = spark.read.schema(RESULTS_FILE_DDL).option("header", True).option("enforceSchema", False).csv(path)
-    return df.withColumns({"gender": F.lit(gender), "phase": F.lit(phase)})
+SEEDS_FILE, SLOTS_FILE = "TourneySeeds.csv", "TourneySlots.csv"
+MALFORMED = "malformed_line"
+
+
+def delivered_lines(spark: SparkSession, path: str, ddl: str) -> DataFrame:
+    """Every line of a CSV file with a header row: the columns of ``ddl``, and
+    the line as it was delivered in ``malformed_line`` if it does not fit them."""
+    options = {"header": True, "enforceSchema": False, "mode": "PERMISSIVE", "columnNameOfCorruptRecord": MALFORMED, "columnPruning": False}
+    lines = spark.read.schema(f"{ddl}, {MALFORMED} STRING").options(**options).csv(path)
+    # Spark checks only the fields that a query needs. The hash needs them all, so a line is malformed for every query or for none.
+    fields = F.hash(*[c for c in lines.columns if c != MALFORMED])
+    return lines.withColumn(MALFORMED, F.when(fields <= 2**31 - 1, F.col(MALFORMED)))
+
+
+def well_formed(lines: DataFrame) -> DataFrame:
+    return lines.where(F.col(MALFORMED).isNull()).drop(MALFORMED)
 
 
-def read_results_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The four results files of a delivery as one table; a missing file is an error."""
-    parts = [read_results_csv(spark, f"{folder.rstrip('/')}/{name}", *kind) for name, kind in RESULTS_FILES.items()]
+def results_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every line of a delivery's four results files; a missing file is an error."""
+    parts = [delivered_lines(spark, f"{folder.rstrip('/')}/{name}", RESULTS_FILE_DDL).withColumns({"gender": F.lit(gender), "phase": F.lit(phase)})
+             for name, (gender, phase) in RESULTS_FILES.items()]
     return reduce(DataFrame.unionByName, parts)
 
 
+def seed_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Every line of a seed file (Tournament,Seed,TeamID) with its 0-based position.
+    A field has at most 68 teams, so numbering the lines in one window is bounded
+    by the format."""
+    lines = delivered_lines(spark, path, "tournament STRING, seed STRING, teamid INT").withColumn("_line", F.monotonically_increasing_id())
+    return lines.withColumn("pos", (F.row_number().over(Window.orderBy("_line")) - 1).cast("int")).drop("_line")
+
+
+def read_results_csv(spark: SparkSession, path: str, gender: str, phase: str) -> DataFrame:
+    """One results file (header row, 34 columns) with its gender ('M'/'W')
+    and phase ('regular'/'tourney')."""
+    return well_formed(delivered_lines(spark, path, RESULTS_FILE_DDL)).withColumns({"gender": F.lit(gender), "phase": F.lit(phase)})
+
+
 def read_seeds_csv(spark: SparkSession, path: str, tournament: str) -> DataFrame:
     """A seed file (Seed,TeamID) with the tournament and each line's 0-based
     position. A seed file has one line per team of a field (at most 68), so
     numbering its lines in one window is bounded by the format."""
-    raw = spark.read.schema("seed STRING, teamid INT").option("header", True).csv(path)
-    ordered = raw.withColumn("_line", F.monotonically_increasing_id())
+    raw = delivered_lines(spark, path, "seed STRING, teamid INT")
+    ordered = well_formed(raw.withColumn("_line", F.monotonically_increasing_id()))
     return ordered.select(
         F.lit(tournament).alias("tournament"), "seed", "teamid",
         (F.row_number().over(Window.orderBy("_line")) - 1).cast("int").alias("pos"),
@@ -53,4 +83,4 @@ def read_seeds_csv(spark: SparkSession, path: str, tournament: str) -> DataFrame
 
 def read_slots_csv(spark: SparkSession, path: str) -> DataFrame:
     """A slot file (Season,Slot,StrongSeed,WeakSeed)."""
-    return spark.read.schema(TOURNEY_SLOTS_DDL).option("header", True).csv(path)
+    return well_formed(delivered_lines(spark, path, TOURNEY_SLOTS_DDL))

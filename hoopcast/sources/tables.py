@@ -1,4 +1,4 @@
-"""Reading the five raw source tables with their fixed schemas."""
+"""Reading the raw source tables with their fixed schemas."""
 
 from __future__ import annotations
 
@@ -13,7 +13,7 @@ def source_path(tables_dir: str, name: str) -> str:
 
 def read_source(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one source table (``game_results``, ``team_boxscores``,
-    ``game_schedule``, ``tourney_seeds`` or ``tourney_slots``) from a folder of
+    ``game_schedule``, ``tourney_seeds``, ``tourney_slots`` or ``prediction_log``) from a folder of
     Parquet files, with its fixed schema rather than an inferred one."""
     return spark.read.schema(SOURCE_SCHEMAS[name]).parquet(source_path(tables_dir, name))
 
@@ -36,3 +36,7 @@ def read_tourney_seeds(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def read_tourney_slots(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_source(spark, tables_dir, "tourney_slots")
+
+
+def read_prediction_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_source(spark, tables_dir, "prediction_log")

@@ -13,7 +13,7 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 
-TABLES = ["game_results", "team_boxscores", "game_schedule", "tourney_seeds", "tourney_slots"]
+TABLES = ["game_results", "team_boxscores", "game_schedule", "tourney_seeds", "tourney_slots", "prediction_log"]
 
 
 def duckdb_rows(sql: str, tables_dir: str) -> tuple[list[str], list[tuple]]:

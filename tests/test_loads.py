@@ -37,6 +37,55 @@ def test_results_load_from_delivered_files(spark, sf001, scratch):
     assert from_files.exceptAll(from_table).isEmpty()
 
 
+def delivery(folder, results, seeds=("M,W01,1101", "M,X01,1102"), slots=("2023,R1W1,W01,W16",)):
+    """Write a made-up delivery; ``results`` are lines of the men's regular seasons."""
+    from hoopcast.sources import files
+
+    head = ",".join(part.split()[0] for part in files.RESULTS_FILE_DDL.split(", "))
+    os.makedirs(folder)
+    for name in files.RESULTS_FILES:
+        with open(os.path.join(folder, name), "w") as out:
+            out.write("\n".join([head, *(results if name.startswith("MRegular") else [])]) + "\n")
+    for name, head, lines in ((files.SEEDS_FILE, "Tournament,Seed,TeamID", seeds), (files.SLOTS_FILE, "Season,Slot,StrongSeed,WeakSeed", slots)):
+        with open(os.path.join(folder, name), "w") as out:
+            out.write("\n".join([head, *lines]) + "\n")
+
+
+def test_malformed_lines_are_kept_apart(spark, scratch):
+    line = lambda season, day, stats=",".join(["7"] * 26): f"{season},{day},1101,80,1102,70,H,0,{stats}"
+    good = [line(2022, 1), line(2022, 1), line(2023, ""), line(2023, 5, "," * 25)]
+    bad = [line(2022, 2) + ",9", line(2022, 3)[:-2], line(2022, "x"), line(2022, 4, "7.5," + ",".join(["7"] * 25)), line("20 22", 1)]
+    first, base = os.path.join(scratch, "first"), os.path.join(scratch, "tables")
+    delivery(first, good + bad, seeds=["M,W01,1101", "M,W02,x", "M,W03,1103"], slots=["2023,R1W1,W01,W16", "2023,R1W2,W02"])
+    loaded = loads.load_delivered_files(spark, first, warehouse=base)
+    assert sorted((r["season"], r["daynum"], r["wfgm"]) for r in loaded.collect() if r["daynum"]) == [(2022, 1, 7), (2023, 5, None)] and loaded.count() == 3
+    kept = [tuple(r) for r in spark.read.parquet(f"{base}/malformed_lines").collect()]
+    assert sorted(kept) == sorted([("game_results", x) for x in bad] + [("tourney_seeds", "M,W02,x"), ("tourney_slots", "2023,R1W2,W02")])
+    assert sorted((r["seed"], r["pos"]) for r in spark.read.parquet(f"{base}/tourney_seeds").collect()) == [("W01", 0), ("W03", 2)]
+    assert spark.read.parquet(f"{base}/tourney_slots").count() == 1
+
+    # What is malformed does not depend on the columns that a query reads.
+    from hoopcast.sources import files
+
+    men = files.read_results_csv(spark, f"{first}/MRegularSeasonDetailedResults.csv", "M", "regular")
+    assert men.count() == men.select("season").count() == len(men.select("lpf").collect()) == len(good)
+
+    # A later delivery replaces only the seasons that are named.
+    second = os.path.join(scratch, "second")
+    delivery(second, [line(2022, 50), line(2023, 60), line(2024, 70)])
+    assert {r["season"] for r in loads.load_delivered_files(spark, second, " 2022, 2024", base).collect()} == {2022, 2024}
+    assert sorted((r["season"], r["daynum"] or 0) for r in spark.read.parquet(f"{base}/game_results").collect()) == [(2022, 50), (2023, 0), (2023, 5), (2024, 70)]
+    assert loads.load_game_results(spark, scratch, f"{base}/a", f"{base}/qa", csv_dir=first).count() == 3
+    assert spark.read.parquet(f"{base}/qa_lines").count() == len(bad)
+
+
+@pytest.mark.parametrize("text", ["2022-2023", "all", "", "2022,", "20.5", "²"])
+def test_seasons_must_be_whole_numbers(text):
+    with pytest.raises(ValueError):
+        loads.seasons_named(text)
+    assert loads.seasons_named(" 2022, 2023") == loads.seasons_named([2022, 2023]) == [2022, 2023] and loads.seasons_named(2024) == [2024]
+
+
 def test_seed_labels_are_checked(spark):
     # Made-up seed lines: one label is malformed.
     seeds = spark.createDataFrame([("M", "W01", 1, 0), ("M", "W1", 2, 1)], "tournament string, seed string, teamid int, pos int")
