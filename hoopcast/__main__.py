@@ -66,6 +66,7 @@ JOBS = {
     "fit_calibrators": forecasts.fit_calibrators,
     "tournament_pair_predictions": forecasts.tournament_pair_predictions,
     "tournament_submission": forecasts.tournament_submission,
+    "tournament_backtest": forecasts.tournament_backtest,
     "daily_refresh": forecasts.daily_refresh,
     "stream_feed_to_results": refresh.stream_feed_to_results,
     "stream_season_means": refresh.stream_season_means,

@@ -21,13 +21,14 @@ from pyspark.sql import functions as F
 from hoopcast.functions.columns import clip
 from hoopcast.operators import brackets as br
 from hoopcast.operators import metrics
+from hoopcast.operators.games import TRAINING_SEASONS, combine
 from hoopcast.plans import modeling as md
 from hoopcast.plans import schedule, tournament
 from hoopcast.plans.evaluation import labelled
 from hoopcast.plans.feed import feed_training, model_inputs_from, of_seasons
-from hoopcast.plans.history import create_training_data
-from hoopcast.schemas import PREDICTIONS_DDL
-from hoopcast.session import table_path
+from hoopcast.plans.history import create_training_data, mirrored_results
+from hoopcast.schemas import MODEL_FEATURES, PREDICTIONS_DDL
+from hoopcast.session import shared_dir, table_path
 from hoopcast.sources.sinks import append_by_name, read_if_present, replace_table
 
 ID_COLUMNS = ["gender", "season", "daynum", "t1_teamid", "t2_teamid", "t1_score", "t2_score"]
@@ -51,8 +52,8 @@ def fold_assignment(spark: SparkSession, tables_dir: str, gender: str = "M", see
 def _daily_curves(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = md.model_rows(daily_rows(spark, tables_dir))
     settings = md.settings_key(md.DAILY_MAX_ROUNDS)
-    path = f"{md.registry_root(spark)}/{md.data_key(rows, settings)}/cv_curves"
-    return md.cached(spark, path, lambda: md.cross_validation(rows, md.DAILY_MAX_ROUNDS)[0])
+    root = f"{md.registry_root(spark)}/{md.data_key(rows, settings)}"
+    return md.cached(spark, f"{root}/cv_curves", lambda: md.cross_validation(rows, md.DAILY_MAX_ROUNDS, keep=f"{root}/folds")[0])
 
 
 def cross_validation_curves(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -129,20 +130,21 @@ def tournament_rows(spark: SparkSession, tables_dir: str, gender: str) -> DataFr
     return md.model_rows(labelled(create_training_data(spark, tables_dir, gender)), keep=ID_COLUMNS)
 
 
-def _tournament_key(rows: DataFrame) -> str:
-    return md.data_key(rows, md.settings_key(md.TOURNAMENT_MAX_ROUNDS))
+def _tournament_root(spark: SparkSession, rows: DataFrame, k: int = md.FOLDS) -> str:
+    """Where everything trained on ``rows`` with ``k`` folds is kept."""
+    settings = md.settings_key(md.TOURNAMENT_MAX_ROUNDS) + (f"|{k}" if k != md.FOLDS else "")
+    return f"{md.registry_root(spark)}/{md.data_key(rows, settings)}"
 
 
-def _cross_validated(spark: SparkSession, rows: DataFrame, gender: str, key: str) -> tuple[DataFrame, DataFrame]:
+def _cross_validated(spark: SparkSession, rows: DataFrame, gender: str, root: str, k: int = md.FOLDS) -> tuple[DataFrame, DataFrame]:
     """The tournament model's curves and out-of-fold margins. One
     cross-validation gives both: each fold's model, cut back to the best
     number of rounds, scores the rows it did not see."""
-    root = f"{md.registry_root(spark)}/{key}"
     curves, scored = read_if_present(spark, f"{root}/cv_curves"), read_if_present(spark, f"{root}/oof")
     if curves is None or scored is None:
-        curves, models = md.cross_validation(rows, md.TOURNAMENT_MAX_ROUNDS)
+        curves, models = md.cross_validation(rows, md.TOURNAMENT_MAX_ROUNDS, k=k, keep=f"{root}/folds")
         best = {r["repeat"]: max(1, r["best_round"]) for r in md.select_rounds(curves).collect()}
-        folded = md.prepared_rows(md.assign_folds(rows))
+        folded = md.prepared_rows(md.assign_folds(rows, k))
         bound, out = OOF_CLIP[gender], None
         for (r, f), model in sorted(models.items()):
             held_out = folded.where((F.col("repeat") == r) & (F.col("fold") == f))
@@ -159,8 +161,7 @@ def out_of_fold_predictions(spark: SparkSession, tables_dir: str, gender: str =
     """Each training row's clipped margin from the fold model that did not
     see it, for three repeats."""
     rows = tournament_rows(spark, tables_dir, gender)
-    key = _tournament_key(rows)
-    scored = _cross_validated(spark, rows, gender, key)[1]
+    scored = _cross_validated(spark, rows, gender, _tournament_root(spark, rows))[1]
     return scored.withColumn("daynum", F.col("daynum").cast("int")).select(*ID_COLUMNS, "label", "repeat", "pred")
 
 
@@ -181,28 +182,72 @@ def fit_calibrators(spark: SparkSession, tables_dir: str, gender: str = "M") ->
     )
 
 
-def _pair_probabilities(spark: SparkSession, tables_dir: str, gender: str) -> DataFrame:
-    rows = tournament_rows(spark, tables_dir, gender)
-    key = _tournament_key(rows)
-    chosen = md.select_rounds(_cross_validated(spark, rows, gender, key)[0]).collect()
-    rounds = {c["repeat"]: max(1, c["final_rounds"]) for c in chosen}
-    paths = {r: f"{md.registry_root(spark)}/{key}/members/member_{r}" for r in sorted(rounds)}
+def tournament_model(spark: SparkSession, rows: DataFrame, gender: str, k: int = md.FOLDS) -> tuple[list[md.PipelineModel], DataFrame]:
+    """Three members fitted on ``rows`` and the cubic of each, from margins of rows
+    that their models did not see. Kept for the same rows and settings."""
+    root = _tournament_root(spark, rows, k)
+    curves, held_out = _cross_validated(spark, rows, gender, root, k)
+    rounds = {c["repeat"]: max(1, c["final_rounds"]) for c in md.select_rounds(curves).collect()}
+    paths = {r: f"{root}/members/member_{r}" for r in sorted(rounds)}
     # A mark follows each finished save, so a run that stopped while saving is fitted again.
     missing = {r: rounds[r] for r, path in paths.items() if read_if_present(spark, f"{path}_saved") is None}
     for r, model in (md.fit_members(rows, missing) if missing else {}).items():
         model.write().overwrite().save(paths[r])
         spark.range(1).write.mode("overwrite").parquet(f"{paths[r]}_saved")
-    members = [md.PipelineModel.load(path) for path in paths.values()]
-    _, fits = calibrators(out_of_fold_predictions(spark, tables_dir, gender))
+    fits = calibrators(held_out.withColumn("daynum", F.col("daynum").cast("int")))[1]
+    return [md.PipelineModel.load(path) for path in paths.values()], fits.withColumn("member", F.col("member").cast("int"))
+
+
+def model_probability(games: DataFrame, keys: list[str], model: tuple[list[md.PipelineModel], DataFrame], gender: str) -> DataFrame:
+    """``keys`` of each of ``games`` and ``pred``, the calibrated P(t1 beats t2)."""
+    members, fits = model
+    scored = md.predict_members(games, members)
+    margins = F.array(*[F.struct(F.lit(i).alias("member"), F.col(f"pred_{i}").alias("margin")) for i in range(len(members))])
+    return metrics.win_probability(scored.select(*keys, F.inline(margins)), fits, keys, PAIR_MARGIN_CLIP[gender])
+
+
+def _pair_probabilities(spark: SparkSession, tables_dir: str, gender: str) -> DataFrame:
+    model = tournament_model(spark, tournament_rows(spark, tables_dir, gender), gender)
     pairs = tournament.matchup_features(spark, tables_dir).where(F.col("tournament") == gender)
-    scored = md.predict_members(pairs, members)
-    long = scored.select(
-        "tournament", "id", "t1_teamid", "t2_teamid",
-        F.explode(F.array(*[F.struct(F.lit(i).alias("member"), F.col(f"pred_{i}").alias("margin"))
-                            for i in range(len(members))])).alias("m"),
-    ).select("tournament", "id", "t1_teamid", "t2_teamid", F.col("m.member").alias("member"), F.col("m.margin").alias("margin"))
-    fits = fits.withColumn("member", F.col("member").cast("int"))
-    return metrics.win_probability(long, fits, ["tournament", "id", "t1_teamid", "t2_teamid"], PAIR_MARGIN_CLIP[gender])
+    return model_probability(pairs, ["tournament", "id", "t1_teamid", "t2_teamid"], model, gender)
+
+
+def past_tournament_games(spark: SparkSession, tables_dir: str, gender: str) -> DataFrame:
+    """The gender's tournament games, the smaller team id as team 1, with the
+    model's inputs as of the game's day, ``t1_won`` and a number for each game."""
+    mirrored = mirrored_results(spark, tables_dir, gender).where("phase = 'tourney' and daynum is not null and t1_teamid < t2_teamid")
+    games = mirrored.where(F.col("season").isin(TRAINING_SEASONS[gender])).select(
+        "gender", "season", "daynum", "t1_teamid", "t2_teamid", "location", F.when(F.col("pointdiff") > 0, 1).otherwise(0).alias("t1_won"))
+    keys = ["season", "daynum", "t1_teamid", "t2_teamid"]
+    # Teams that meet twice on one day have the same features in both games.
+    known = create_training_data(spark, tables_dir, gender, min_day=0).select(*keys, *[c for c in MODEL_FEATURES if c not in ("daynum", "location")])
+    return games.withColumn("game", F.monotonically_increasing_id()).checkpoint().join(known.dropDuplicates(keys), keys, "left")
+
+
+def tournament_backtest(spark: SparkSession, tables_dir: str, parts: int = 2, k: int = 2, summary_path: str | None = None) -> DataFrame:
+    """Every past tournament game's win probability beside its outcome, from models
+    that saw no game of its season.
+
+    Seasons are dealt over ``parts``. Each part is scored by a model of the other
+    parts' seasons alone: its round counts, members and cubics all come from a
+    ``k``-fold cross-validation within them. Also writes the number of games and
+    the mean log loss of each gender and season to ``summary_path``."""
+    out = []
+    shared_dir(spark)
+    for gender in ("M", "W"):
+        games, rows = past_tournament_games(spark, tables_dir, gender), tournament_rows(spark, tables_dir, gender)
+        for part in range(parts):
+            held_out = F.pmod(F.col("season").cast("int"), F.lit(parts)) == part
+            scored = games.where(held_out)
+            if scored.isEmpty():
+                continue
+            pred = model_probability(scored, ["game"], tournament_model(spark, rows.where(~held_out), gender, k), gender)
+            out.append(scored.join(pred, "game").select("gender", "season", "daynum", "t1_teamid", "t2_teamid", "t1_won", F.col("pred").alias("prob")))
+    result = combine(*out).checkpoint()
+    loss = -F.log(F.when(F.col("t1_won") == 1, F.col("prob")).otherwise(1 - F.col("prob")))
+    replace_table(result.groupBy("gender", "season").agg(F.count(F.lit(1)).alias("games"), F.avg(loss).alias("log_loss")),
+                  summary_path or table_path(spark, "tournament_backtest"))
+    return result
 
 
 def pair_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:

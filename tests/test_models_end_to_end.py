@@ -5,6 +5,7 @@ from pyspark.errors import AnalysisException
 
 from hoopcast.plans import forecasts, loads
 from hoopcast.plans import modeling as md
+from hoopcast.testing import duckdb_rows
 
 GAME_DAY = "2024-02-19"  # two games
 
@@ -66,3 +67,23 @@ def test_daily_refresh_works_from_its_own_tables(spark, sf001, few_rounds, scrat
     assert spark.read.parquet(f"{warehouse}/training_runs").count() == 3
     assert spark.read.parquet(f"{warehouse}/features/training").select("season").distinct().count() == seasons
     assert sorted(map(str, second.collect())) == sorted(map(str, first.collect()))
+
+
+def test_backtest_never_sees_the_season(spark, sf001, few_rounds, monkeypatch):
+    trained, model = [], forecasts.tournament_model
+
+    def recorded(spark, rows, gender, k):
+        trained.append((gender, {r["season"] for r in rows.select("season").distinct().collect()}))
+        return model(spark, rows, gender, k)
+
+    scored, probability = [], forecasts.model_probability
+    monkeypatch.setattr(forecasts, "tournament_model", recorded)
+    monkeypatch.setattr(forecasts, "model_probability", lambda games, *args: scored.append({r["season"] for r in games.select("season").distinct().collect()}) or probability(games, *args))
+    got = forecasts.tournament_backtest(spark, sf001)
+    assert len(trained) == len(scored) == 4 and all(seen and not seen & held_out for (_, seen), held_out in zip(trained, scored))
+    _, games = duckdb_rows("""
+        SELECT gender, season, daynum, least(wteamid, lteamid), greatest(wteamid, lteamid), (wteamid < lteamid)::INT
+        FROM (SELECT DISTINCT * FROM game_results WHERE phase = 'tourney' AND daynum IS NOT NULL AND season <> 2020)""", sf001)
+    assert sorted(tuple(r)[:6] for r in got.collect()) == sorted(games)
+    # Models of so few games may tell too few margins apart for a cubic, which leaves no probability.
+    assert got.where("prob < 0.025 or prob > 0.975").isEmpty()
