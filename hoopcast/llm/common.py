@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import gc
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,6 +33,37 @@ def written(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+class Scratch:
+    """Compressed tables that one job needs for a while. Each is deleted as soon as
+    it has served, so that the disk holds a few of them at a time."""
+
+    def __init__(self, spark: SparkSession):
+        self.spark, self.paths = spark, {}
+
+    def write(self, df: DataFrame) -> DataFrame:
+        path = fresh_path(self.spark, "scratch")
+        df.write.option("compression", "zstd").parquet(path)
+        table = self.spark.read.schema(df.schema).parquet(path)
+        self.paths[id(table)] = table, path
+        return table
+
+    def drop(self, *tables: DataFrame) -> None:
+        """Delete tables that this object wrote, and let Spark delete what was exchanged for them."""
+        from pyarrow import fs
+
+        for table in tables:
+            system, folder = fs.FileSystem.from_uri(self.paths.pop(id(table))[1])
+            system.delete_dir(folder)
+        free_exchanges(self.spark)
+
+
+def free_exchanges(spark: SparkSession) -> None:
+    """Spark deletes the files of an exchange once nothing in the driver refers to
+    it, which a collection of garbage finds out."""
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+
+
 def lower_ascii(text: Column) -> Column:
     """``text`` with A-Z lower-cased and every other character as it is."""
     return F.translate(text, UPPER, UPPER.lower())

@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hoopcast.llm.common import free_name, read_table, stored, with_columns_of
+from hoopcast.llm.common import free_name, read_table, stored, with_columns_of, written
 
 WORD = r"[^\x20\x09-\x0D]+"
 WEIGHTS = (5, 2, 1)
@@ -142,8 +142,11 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def mixed(docs: DataFrame) -> DataFrame:
-    """``docs`` as the mix takes them: repeated or left out, same columns."""
-    copies = free_name(docs, "copies")
-    taken = mix(docs).where("copies > 0").groupBy(F.col("doc_id").alias("_id")).agg(F.max("copies").alias(copies))
-    joined = docs.join(taken, F.col("doc_id").eqNullSafe(F.col("_id")))
+    """``docs`` as the mix takes them: repeated or left out, same columns. Rows that
+    repeat an id, or have none, are taken one by one."""
+    # Rows are told apart by a number, written with them so that it stays the same.
+    row, copies = free_name(docs, "_row"), free_name(docs, "copies")
+    rows = written(docs.withColumn(row, F.monotonically_increasing_id()))
+    taken = mix(rows, id_col=row).where("copies > 0").select(F.col(row).alias("_taken"), F.col("copies").alias(copies))
+    joined = rows.join(taken, F.col(row) == F.col("_taken"))
     return with_columns_of(joined.withColumn(copies, F.explode(F.sequence(F.lit(1).cast("long"), F.col(copies)))), docs)

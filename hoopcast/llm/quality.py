@@ -27,7 +27,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hoopcast.llm.common import read_table, with_columns_of, written
+from hoopcast.llm.common import Scratch, free_exchanges, free_name, read_table, with_columns_of, written
 from hoopcast.session import fresh_path
 
 #: Share of the trusted documents of a language with a lower perplexity than its threshold.
@@ -108,17 +108,19 @@ def _discount(counts: DataFrame) -> Column:
     return F.when(F.col("n") == 1, off[0]).when(F.col("n") == 2, off[1]).otherwise(off[2])
 
 
-def _interpolated(counts: DataFrame, lower: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _interpolated(counts: DataFrame, lower: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
     """From counts (gram, context, rest, n) and the probabilities ``lower`` (gram, p)
     of the rests: (gram, n, p, weight), where the weight is what the n-gram adds to
-    the log probability of its rest in its context, and the weights (gram, weight)
-    of the contexts themselves."""
+    the log probability of its rest in its context, and the contexts (context, total, back),
+    whose weight is the logarithm of ``back``."""
     discount = _discount(counts)
-    sums = written(counts.groupBy("context").agg(F.sum("n").alias("total"), (F.sum(discount) / F.sum("n")).alias("back")))
-    own = counts.join(sums, "context").select("gram", "rest", "n", "back", ((F.col("n") - discount) / F.col("total")).alias("own"))
+    sums = scratch.write(counts.groupBy("context").agg(F.sum("n").alias("total"), (F.sum(discount) / F.sum("n")).alias("back")))
+    own = scratch.write(counts.join(sums, "context").select("gram", "rest", "n", "back", ((F.col("n") - discount) / F.col("total")).alias("own")))
+    free_exchanges(counts.sparkSession)
     grams = own.join(lower.select(F.col("gram").alias("rest"), F.col("p").alias("below")), "rest")
-    grams = grams.select("gram", "n", F.expr("own + back * below").alias("p"), F.expr("log1p(own / (back * below))").alias("weight"))
-    return grams, sums.select(F.col("context").alias("gram"), F.log("back").alias("weight"))
+    grams = scratch.write(grams.select("gram", "n", F.expr("own + back * below").alias("p"), F.expr("log1p(own / (back * below))").alias("weight")))
+    scratch.drop(own)
+    return grams, sums
 
 
 @dataclass
@@ -156,29 +158,44 @@ def _look_up(table: WEIGHTS, grams: np.ndarray, final: np.ndarray) -> tuple[np.n
 def train(texts: DataFrame) -> KneserNey:
     """The model of all ``texts`` (one column)."""
     spark = texts.sparkSession
-    texts = written(texts)
+    scratch = Scratch(spark)
+    texts = scratch.write(texts)
     one_more = F.count(F.lit(1)).alias("n")
-    three = written(texts.mapInArrow(_trigrams, "context long, rest long").groupBy("context", "rest").agg(one_more))
+    three = scratch.write(texts.mapInArrow(_trigrams, "context long, rest long").groupBy("context", "rest").agg(one_more))
     # Lower orders count in how many different contexts an n-gram occurs.
     parts = texts.mapInArrow(_bigrams, "gram long, context long, rest long").distinct()
-    two = written(parts.join(three.groupBy(F.col("rest").alias("gram")).agg(one_more), "gram"))
-    one = written(two.groupBy(F.col("rest").alias("gram")).agg(one_more))
+    two = scratch.write(parts.join(three.groupBy(F.col("rest").alias("gram")).agg(one_more), "gram"))
+    one = scratch.write(two.groupBy(F.col("rest").alias("gram")).agg(one_more))
+    n_grams = three.count() + 2 * two.count()
+    del parts
+    scratch.drop(texts)
 
     discount = _discount(one)
     words, total, back = one.agg(one_more, F.coalesce(F.sum("n"), F.lit(1)), F.coalesce(F.sum(discount) / F.sum("n"), F.lit(1.0))).first()
     unknown = back / (words + 1)
+    shards, path = max(MIN_SHARDS, math.ceil(n_grams / SHARD_GRAMS)), fresh_path(spark, "ngrams")
+
+    def deal(rows: DataFrame, own: str, after: str) -> None:
+        """Add rows to the shards: the weights of n-grams and of contexts."""
+        rows = rows.select("gram", F.expr(own).cast("float").alias("own"), F.expr(after).cast("float").alias("next"), "n")
+        rows = rows.withColumn("shard", F.expr(f"cast(pmod(shiftrightunsigned(gram, 1), {shards}) as int)"))
+        rows.repartition(shards, "shard").write.mode("append").option("compression", "zstd").partitionBy("shard").parquet(path)
+        free_exchanges(spark)
+
     p1 = one.select("gram", "n", ((F.col("n") - discount) / total + unknown).alias("p"))
-    p2, after_one = _interpolated(two, p1)
-    p2 = written(p2)
-    p3, after_two = _interpolated(three.withColumn("gram", F.expr(TRIPLE)), p2)
-
-    own = [p1.withColumn("weight", F.log(F.col("p") / unknown)), p2, p3]
-    rows = [x.select("gram", "n", F.col("weight").cast("float").alias("own"), F.lit(0).cast("float").alias("next")) for x in own]
-    rows += [x.select("gram", F.lit(0).cast("long").alias("n"), F.lit(0).cast("float").alias("own"), F.col("weight").cast("float").alias("next")) for x in (after_one, after_two)]
-    shards = max(MIN_SHARDS, math.ceil((three.count() + 2 * two.count()) / SHARD_GRAMS))
-    path = fresh_path(spark, "ngrams")
-    dealt = reduce(DataFrame.unionByName, rows).withColumn("shard", F.expr(f"cast(pmod(shiftrightunsigned(gram, 1), {shards}) as int)"))
-    dealt.repartition(shards, "shard").write.option("compression", "zstd").partitionBy("shard").parquet(path)
+    deal(p1, f"ln(p / {unknown!r}D)", "0")
+    p2, contexts = _interpolated(two, p1, scratch)
+    scratch.drop(one, two)
+    deal(p2, "weight", "0")
+    deal(contexts.selectExpr("context as gram", "back", "0L as n"), "0", "ln(back)")
+    scratch.drop(contexts)
+    p3, contexts = _interpolated(three.withColumn("gram", F.expr(TRIPLE)), p2, scratch)
+    scratch.drop(three, p2)
+    deal(p3, "weight", "0")
+    scratch.drop(p3)
+    deal(contexts.selectExpr("context as gram", "back", "0L as n"), "0", "ln(back)")
+    scratch.drop(contexts)
+
     table = spark.read.schema("gram long, n long, own float, next float, shard int").parquet(path)
     most = table.orderBy(F.desc("n"), "gram").limit(FREQUENT).select("gram").distinct()
     return KneserNey(path, shards, _merged(table.join(F.broadcast(most), "gram").select("gram", "own", "next").toArrow()), math.log(unknown))
@@ -262,7 +279,7 @@ def surprises(docs: DataFrame, model: KneserNey) -> DataFrame:
             F.max("doc_id").alias("doc_id"), F.max("lang").alias("lang"), F.max("n_words").alias("n_words"), F.round(F.sum("surprise"), 4).alias("surprise"))
         done.append(written(sums.drop("row")))
         del block, asked, sums
-        spark.sparkContext._jvm.System.gc()  # Spark deletes a block's shuffle files once nothing refers to them
+        free_exchanges(spark)
     return reduce(DataFrame.unionByName, done)
 
 
@@ -302,6 +319,12 @@ def quality_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents that the quality filter keeps; same columns. Rows without an id stay."""
-    rejected = judge(docs, labels).where("not kept").select(F.col("doc_id").alias("_rejected"))
-    return with_columns_of(docs.join(rejected, F.col("doc_id") == F.col("_rejected"), "left_anti"), docs)
+    """The documents that the quality filter keeps; same columns. Rows that repeat
+    an id, or have none, are judged one by one."""
+    # Rows are told apart by a number, written with them so that it stays the same.
+    row = free_name(docs, "_row")
+    rows = written(docs.withColumn(row, F.monotonically_increasing_id()))
+    numbered = rows.select(F.col(row).alias("doc_id"), "lang", "text")
+    of_rows = rows.select(F.col(row).alias("_row"), F.col("doc_id").alias("_id")).join(labels, F.col("_id") == labels["doc_id"])
+    rejected = judge(numbered, of_rows.select(F.col("_row").alias("doc_id"), "quality", "toxic")).where("not kept").select(F.col("doc_id").alias("_rejected"))
+    return with_columns_of(rows.join(rejected, F.col(row) == F.col("_rejected"), "left_anti"), docs)

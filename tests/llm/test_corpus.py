@@ -131,3 +131,76 @@ def test_top_k_equals_all_pairs(spark, monkeypatch, task_vectors, group_queries)
         want += [(q, rank, i, -score) for rank, (score, i) in enumerate(best, 1)]
     assert got == sorted(want)
     assert neighbours.top_k(table.limit(0), table).count() == 0
+
+
+def plain_kneser_ney(texts):
+    """log p(w | u v) of an interpolated trigram model with modified Kneser-Ney
+    discounts, straight from its definition."""
+    from math import log
+
+    padded = [["<s>", "<s>", *t.split()] for t in texts]
+    three = Counter(tuple(t[i : i + 3]) for t in padded for i in range(len(t) - 2))
+    two = Counter(g[1:] for g in three)
+    one = Counter(g[1:] for g in two)
+
+    def smoothed(counts, below):
+        seen = Counter(counts.values())
+        n = [max(seen[i], 1) for i in range(1, 5)]
+        y = n[0] / (n[0] + 2 * n[1])
+        off = [min(max(i - (i + 1) * y * n[i] / n[i - 1], 0.1), i - 0.1) for i in (1, 2, 3)]
+        total, left = Counter(), Counter()
+        for gram, c in counts.items():
+            total[gram[:-1]] += c
+            left[gram[:-1]] += off[min(c, 3) - 1]
+
+        def p(gram):
+            context = gram[:-1]
+            if not total[context]:
+                return below(gram[1:])
+            own = (counts[gram] - off[min(counts[gram], 3) - 1]) / total[context] if gram in counts else 0
+            return own + left[context] / total[context] * below(gram[1:])
+
+        return p
+
+    p = smoothed(three, smoothed(two, smoothed(one, lambda _: 1 / (len(one) + 1))))
+    return lambda text: -sum(log(p(tuple((["<s>", "<s>"] + text.split())[i : i + 3]))) for i in range(len(text.split())))
+
+
+def test_language_model_matches_its_definition(spark):
+    rng = random.Random(8)
+    words = [f"w{i}" for i in range(12)]
+
+    def text():  # no word follows itself, which the filter scores by a rule of its own
+        out = []
+        for _ in range(rng.randint(1, 15)):
+            out.append(rng.choice([w for w in words if w != (out or [""])[-1]]))
+        return " ".join(out)
+
+    train = [text() for _ in range(60)]
+    asked = [text() for _ in range(40)] + ["w1 new w2 newer", "new", "w3 w4 new", ""]
+    model, expected = quality.train(spark.createDataFrame([(t,) for t in train], "text string")), plain_kneser_ney(train)
+    rows = [(i, t, "en", "s", 0) for i, t in enumerate(asked)]
+    got = {r["doc_id"]: r["surprise"] for r in quality.surprises(spark.createDataFrame(rows, DOCS), model).collect()}
+    assert [got[i] for i in range(len(asked))] == pytest.approx([expected(t) for t in asked], rel=1e-4, abs=1e-3)
+
+
+def test_rows_of_one_id_are_judged_by_their_own_text(spark):
+    rng = random.Random(1)
+    words = [f"w{i}" for i in range(60)]
+    fluent = lambda: " ".join(rng.choices(words, k=60))
+    good = [(i, fluent(), "en", "s", 0) for i in range(400)]
+    noise = " ".join(f"#{rng.random()}" for _ in range(50))
+    odd = [(1000, fluent(), "en", "s", 0), (1000, noise, "en", "s", 0), (None, fluent(), "en", "s", 0), (None, noise, "en", "s", 0)]
+    labels = spark.createDataFrame([(i, 1, 0) for i in range(400)], "doc_id long, quality int, toxic int")
+    kept = quality.good_documents(spark.createDataFrame(good + odd, DOCS), labels).where("doc_id is null or doc_id = 1000").collect()
+    assert sorted((str(r["doc_id"]), r["text"]) for r in kept) == sorted((str(i), t) for i, t, *_ in odd if t != noise)
+
+
+def test_mix_takes_rows_without_ids_by_their_source(spark):
+    rows = [(None if i % 2 else i % 5, "w " * (1 + i % 7), "en", "ab"[i % 3 == 0], i) for i in range(400)]
+    docs = spark.createDataFrame(rows, DOCS)
+    target = {r["source"]: r["target"] for r in mixing.mix(docs.withColumn("doc_id", F.col("n_chars"))).join(docs.select(F.col("n_chars").alias("doc_id"), "source"), "doc_id").collect()}
+    words = Counter()
+    for r in mixing.mixed(docs).collect():
+        words[r["source"]] += len(r["text"].split())
+    assert all(abs(words[s] - t) <= 4 for s, t in target.items()) and len(target) == 2
