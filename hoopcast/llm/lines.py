@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hoopcast.llm.common import SPACES, lower_ascii, read_table, stored, with_columns_of
@@ -95,11 +95,17 @@ class LineRuns:
         self.levels = [[]]
 
 
+def text_mark(text: Column) -> Column:
+    """A hash of the text in the upper half of a long. With a line's number in the
+    lower half it names a place, also where rows of one id have different texts."""
+    return F.shiftleft(F.xxhash64(text), 32)
+
+
 def _long_lines(docs: DataFrame, min_chars: int) -> DataFrame:
     """(_id, _h1, _h2, _at): a document's line keys of at least ``min_chars``
-    code points, each with the places it has in the text."""
-    lines = docs.select("_id", F.posexplode(F.split("_text", "\n")).alias("_pos", "_line"))
-    keyed = lines.select("_id", "_pos", lower_ascii(F.btrim("_line", F.lit(SPACES))).alias("_key"))
+    code points, each with the places it has in the document's texts."""
+    lines = docs.select("_id", text_mark(F.col("_text")).alias("_mark"), F.posexplode(F.split("_text", "\n")).alias("_pos", "_line"))
+    keyed = lines.select("_id", F.col("_mark").bitwiseOR(F.col("_pos")).alias("_pos"), lower_ascii(F.btrim("_line", F.lit(SPACES))).alias("_key"))
     hashed = keyed.where(F.length("_key") >= min_chars).select(
         "_id", "_pos", F.xxhash64("_key").alias("_h1"), F.xxhash64(F.lit(1), "_key").alias("_h2")
     )
@@ -107,22 +113,25 @@ def _long_lines(docs: DataFrame, min_chars: int) -> DataFrame:
 
 
 def repeated_lines(docs: DataFrame, min_chars: int = 20, min_docs: int = 3, batches: int = BATCHES) -> DataFrame:
-    """(_id, _drop): the places of the lines that each document of (_id, _text) loses."""
+    """(_id, _drop): the places (``text_mark`` and line number) of the lines that
+    each document of (_id, _text) loses."""
     spark = docs.sparkSession
     lines = stored(_long_lines(docs, min_chars))
     # Batches of about equal numbers of lines by descending id.
     cuts = lines.agg(F.percentile_approx("_id", [i / batches for i in range(batches + 1)], 1000)).first()[0] or []
     runs = LineRuns(spark)
     edges = sorted(set(cuts[1:-1]), reverse=True)
-    for high, low in zip([None, *edges], [*edges, None]):
-        part = lines
-        if high is not None:
-            part = part.where(F.col("_id") <= high)
-        if low is not None:
-            part = part.where(F.col("_id") > low)
-        runs.add(part.groupBy(*KEY).agg(F.count(F.lit(1)).alias("_docs"), F.max("_id").alias("_last")))
-    frequent = runs.frequent(min_docs)
-    runs.drop()
+    try:
+        for high, low in zip([None, *edges], [*edges, None]):
+            part = lines
+            if high is not None:
+                part = part.where(F.col("_id") <= high)
+            if low is not None:
+                part = part.where(F.col("_id") > low)
+            runs.add(part.groupBy(*KEY).agg(F.count(F.lit(1)).alias("_docs"), F.max("_id").alias("_last")))
+        frequent = runs.frequent(min_docs)
+    finally:
+        runs.drop()
     lost = lines.join(frequent, KEY).where(F.col("_id") != F.col("_last"))
     return lost.groupBy("_id").agg(F.flatten(F.collect_list("_at")).alias("_drop"))
 
@@ -134,22 +143,25 @@ def dedup_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     Lines are compared without white space at their ends and with A-Z
     lower-cased. Keys shorter than ``min_chars`` code points or found in fewer
     than ``min_docs`` documents stay everywhere. A null text is one empty line
-    and becomes an empty text. An id names one text: rows that repeat it count
-    as one document and lose the same lines. Rows without an id keep all
-    lines. Columns of ``docs`` named ``n_lines`` or ``n_dropped`` are replaced.
+    and becomes an empty text. Rows that repeat an id count as one document, so
+    all of them keep a line if it is the largest id that has it; each loses lines
+    of its own text only. Rows without an id keep all lines. Columns of ``docs`` named ``n_lines`` or ``n_dropped`` are replaced.
     """
     text = F.coalesce(F.col(f"`{text_col}`"), F.lit(""))
     keys = docs.select(F.col(f"`{id_col}`").alias("_id"), text.alias("_text")).where("_id is not null")
     lost = repeated_lines(keys, min_chars, min_docs).select(F.col("_id").alias("_lost_id"), "_drop")
     joined = docs.join(lost, F.col(f"`{id_col}`") == F.col("_lost_id"), "left")
     lines = F.split(text, "\n")
-    stay = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("_drop"))
+    # A document's places in the text of this row.
+    mark = text_mark(text)
+    drop = F.array_distinct(F.filter("_drop", lambda at: at.bitwiseAND(F.lit(-1 << 32)) == mark))
+    stay = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.transform(drop, lambda at: at.bitwiseAND(F.lit((1 << 32) - 1)).cast("int")))
     kept = F.transform(stay, lambda i: F.get(lines, i))
     # Documents that lose nothing keep their text as it is, without a split.
     new = F.when(F.col("_drop").isNull(), text).otherwise(F.array_join(kept, "\n"))
     counts = {
         "n_lines": (F.length(text) - F.length(F.replace(text, F.lit("\n"), F.lit(""))) + 1).cast("long"),
-        "n_dropped": F.when(F.col("_drop").isNull(), 0).otherwise(F.size(F.array_distinct("_drop"))).cast("long"),
+        "n_dropped": F.when(F.col("_drop").isNull(), 0).otherwise(F.size(drop)).cast("long"),
         text_col: new,
     }
     plain = [F.col(f"`{c}`") for c in docs.columns if c.lower() not in {"n_lines", "n_dropped", text_col.lower()}]

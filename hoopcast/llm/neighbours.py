@@ -51,7 +51,7 @@ def _placed(batches: Iterator[pa.RecordBatch], pivots: np.ndarray, longest: floa
         apart = (to**2).sum(axis=1)[:, None] + (pivots**2).sum(axis=1) - 2 * to @ pivots.T
         cell = apart.argmin(axis=1) if len(to) else np.zeros(0, int)
         distance = np.linalg.norm(to - pivots[cell], axis=1)
-        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(cell.astype(np.int32)), pa.array(distance)], ["id", "vector", "query", "cell", "distance"])
+        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(cell.astype(np.int32)), pa.array(distance)], ["id", "vector", "query", "row", "cell", "distance"])
 
 
 def needed_distances(pivots: np.ndarray, reach: np.ndarray, rings: pd.DataFrame, k: int) -> tuple[np.ndarray, np.ndarray]:
@@ -90,8 +90,8 @@ def _best(rows: pd.DataFrame, k: int) -> pd.DataFrame:
             order = np.lexsort((ids[v], -scores[q, v], q))
             q, v = q[order], v[order]
             top = np.arange(len(q)) - np.searchsorted(q, q) < k
-            out.append(pd.DataFrame({"query_id": own[q[top]], "vec_id": ids[v[top]], "score": scores[q[top], v[top]]}))
-    return pd.concat(out) if out else pd.DataFrame({"query_id": [], "vec_id": [], "score": []}, dtype="int64")
+            out.append(pd.DataFrame({"row": part["row"].to_numpy()[q[top]], "query_id": own[q[top]], "vec_id": ids[v[top]], "score": scores[q[top], v[top]]}))
+    return pd.concat(out) if out else pd.DataFrame({"row": [], "query_id": [], "vec_id": [], "score": []}, dtype="int64")
 
 
 def top_k(data: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
@@ -100,13 +100,14 @@ def top_k(data: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     score. Ties go to the smaller id; a query's own id is left out.
 
     Null vectors take no part. Shorter vectors count as filled up with zeros.
-    An id should name one vector: rows of ``data`` that repeat an id are all
-    ranked. Queries without any other vector have no rows.
+    Rows of ``data`` that repeat an id are all ranked; rows of ``queries`` that
+    do are answered one by one, each with its own ranks. Queries without any
+    other vector have no rows.
     """
     every = data.select("id", "vector", F.lit(False).alias("query")).unionByName(queries.select("id", "vector", F.lit(True).alias("query")))
     every = every.where("id is not null and vector is not null")
     width = max(every.agg(F.max(F.size("vector"))).first()[0] or 0, 1)
-    every = stored(every.withColumn("vector", F.concat("vector", F.array_repeat(F.lit(0).cast("long"), F.lit(width) - F.size("vector")))))
+    every = stored(every.withColumn("vector", F.concat("vector", F.array_repeat(F.lit(0).cast("long"), F.lit(width) - F.size("vector")))).withColumn("row", F.monotonically_increasing_id()))
     square = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x)
     n_data, n_queries, longest = every.agg(F.count_if(~F.col("query")), F.count_if("query"), F.max(F.when(~F.col("query"), square))).first()
     chosen = every.where("not query").orderBy(F.xxhash64("id"), "id").limit(PIVOTS).select("vector").collect()
@@ -114,7 +115,7 @@ def top_k(data: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     pivots = np.hstack([pivots, np.sqrt(np.maximum((longest or 0) - (pivots**2).sum(axis=1), 0))[:, None]])
     if not n_data or not n_queries:
         return data.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score long")
-    placed = stored(every.mapInArrow(partial(_placed, pivots=pivots, longest=longest), "id long, vector array<long>, query boolean, cell int, distance double"))
+    placed = stored(every.mapInArrow(partial(_placed, pivots=pivots, longest=longest), "id long, vector array<long>, query boolean, row long, cell int, distance double"))
 
     # PIVOTS x RINGS rows at most.
     ring = F.floor(F.col("distance") * RINGS / (2 * longest**0.5 + 1))
@@ -141,13 +142,13 @@ def top_k(data: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     tasks = n_data // TASK_VECTORS + 1
     slot = F.pmod(F.xxhash64("id"), F.lit(tasks))
     # (groups x pivots) rows.
-    sent = placed.where("not query").join(F.broadcast(table), "cell").where("distance between low and high").select("group", slot.alias("slot"), "id", "vector", "query")
+    sent = placed.where("not query").join(F.broadcast(table), "cell").where("distance between low and high").select("group", slot.alias("slot"), "id", "vector", "query", "row")
     home = data.sparkSession.createDataFrame([(c, first[c], spans[c]) for c in near], "cell int, first int, span int")
     group = (F.col("first") + F.pmod(F.xxhash64("id"), F.col("span"))).cast("int")
     ask = placed.where("query").join(F.broadcast(home), "cell").select(
-        group.alias("group"), F.explode(F.sequence(F.lit(0).cast("long"), F.lit(tasks - 1).cast("long"))).alias("slot"), "id", "vector", "query")
-    scored = sent.unionByName(ask).groupBy("group", "slot").applyInPandas(partial(_best, k=k), "query_id long, vec_id long, score long")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+        group.alias("group"), F.explode(F.sequence(F.lit(0).cast("long"), F.lit(tasks - 1).cast("long"))).alias("slot"), "id", "vector", "query", "row")
+    scored = sent.unionByName(ask).groupBy("group", "slot").applyInPandas(partial(_best, k=k), "row long, query_id long, vec_id long, score long")
+    rank = F.row_number().over(Window.partitionBy("row").orderBy(F.desc("score"), "vec_id"))
     return scored.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 

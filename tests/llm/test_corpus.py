@@ -133,6 +133,12 @@ def test_top_k_equals_all_pairs(spark, monkeypatch, task_vectors, group_queries)
     assert neighbours.top_k(table.limit(0), table).count() == 0
 
 
+def test_top_k_answers_repeated_queries_one_by_one(spark):
+    table = spark.createDataFrame([(0, [1, 0]), (0, [0, 1]), (7, [5, 1]), (8, [4, 3]), (9, [1, 9])], "id long, vector array<long>")
+    got = sorted((r["rank"], r["vec_id"], r["score"]) for r in neighbours.top_k(table, table.where("id = 0"), 2).collect())
+    assert got == [(1, 7, 5), (1, 9, 9), (2, 8, 3), (2, 8, 4)]
+
+
 def plain_kneser_ney(texts):
     """log p(w | u v) of an interpolated trigram model with modified Kneser-Ney
     discounts, straight from its definition."""

@@ -68,6 +68,17 @@ def test_lines_keep_columns_and_odd_rows(spark):
     assert lines.dedup_lines(frame(spark, [])).count() == 0
 
 
+def test_rows_of_one_id_lose_only_their_own_lines(spark):
+    shared = "a line that four documents share"
+    texts = [f"{shared}\nfirst", f"text of its own, and long enough\n{shared}", shared, shared, f"{shared}\n{shared}\nlast", "last"]
+    got = lines.dedup_lines(frame(spark, texts, [1, 1, 2, 3, 4, 4])).collect()
+    assert sorted((r["doc_id"], r["text"], r["n_lines"], r["n_dropped"]) for r in got) == [
+        (1, "first", 2, 1), (1, "text of its own, and long enough", 2, 1), (2, "", 1, 1), (3, "", 1, 1),
+        (4, texts[4], 3, 0), (4, "last", 1, 0)]
+    # Three rows of one id are one document.
+    assert [r["n_dropped"] for r in lines.dedup_lines(frame(spark, [shared, shared + " ", shared + "\n", shared], [1, 1, 1, 2])).collect()] == [0] * 4
+
+
 def test_runs_are_merged_and_dropped(spark):
     runs = lines.LineRuns(spark)
     for last in (30, 20, 10, 5, 1):
