@@ -21,7 +21,7 @@ _LOCAL_FALLBACK: dict[int, str] = {}
 def build_session(app_name: str = "hoopcast", master: str | None = None) -> SparkSession:
     """A session tuned for these jobs: AQE on (coalescing and skew-join
     splitting), dynamic partition overwrite, UTC session time zone, RocksDB
-    for streaming state (the season-means stream keeps every distinct row),
+    for streaming state (the season-means stream keeps a hash of each row),
     no web UI."""
     builder = SparkSession.builder.appName(app_name)
     if master:

@@ -16,15 +16,15 @@ Rows may arrive late, repeated and in any order. Two patterns are used:
   earlier features revises every affected row of that season.
 
 * Stateful aggregation (season means): Spark's streaming de-duplication and
-  aggregation keep per-team sums and counts in the state store, and each
-  trigger writes the complete (teams x seasons) result.
+  aggregation keep a hash of each distinct row and per-team sums and counts in
+  the state store, and each trigger writes the complete (teams x seasons) result.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hoopcast.operators import feed as fd
@@ -132,15 +132,23 @@ def training_refresh_stream(spark: SparkSession, source: str, gender: str = "M",
     return spark.read.parquet(out_path).select("gender", *TRAINING_HEAD, *TRAINING_FEATURES)
 
 
+def row_hashes(df: DataFrame) -> dict[str, Column]:
+    """Two 64-bit hashes of all columns, which tell distinct rows apart. Hashing
+    passes over NULLs, so where they are is hashed too."""
+    values = [*[F.col(c) for c in df.columns], *[F.col(c).isNull() for c in df.columns]]
+    return {"row_hash_1": F.xxhash64(*values), "row_hash_2": F.xxhash64(F.lit(1), *values)}
+
+
 def season_means_stream(spark: SparkSession, source: str, gender: str = "M", base: str | None = None,
                         files_per_trigger: int | None = None, checkpoint: str | None = None) -> DataFrame:
     """Maintain each team's season means and distinct game count from a
-    stream of results files, with exact repeats counted once (streaming
-    de-duplication) and sums and counts kept in the state store."""
+    stream of results files, with exact repeats counted once. The state store
+    keeps the sums and counts, and of each distinct row only a 128-bit hash."""
     base = base or table_path(spark, f"stream_season_means_{gender}")
     out_path = f"{base}/means"
     rows = source_stream(spark, source, GAME_RESULTS_DDL, files_per_trigger).where(F.col("gender") == gender)
-    mirrored = mirror_results(rows.dropDuplicates())
+    hashes = row_hashes(rows)
+    mirrored = mirror_results(rows.withColumns(hashes).dropDuplicates(list(hashes)).drop(*hashes))
     aggregated = (
         mirrored.where(F.col("t1_teamid").isNotNull())
         .groupBy("season", "t1_teamid")

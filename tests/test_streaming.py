@@ -63,3 +63,13 @@ def test_season_means_stream_with_restart(spark, sf001, scratch):
     out = refresh.season_means_stream(spark, landing, base=base, files_per_trigger=1)
     snap = out.where("season = 2024").drop("games")
     assert same_rows(snap, history.season_means_snapshot(spark, sf001))
+    # Of the rows seen so far, the state holds hashes only.
+    seen = spark.read.format("statestore").option("operatorId", 1).load(f"{base}/_checkpoint")
+    assert seen.select("key.*").columns == ["row_hash_1", "row_hash_2"]
+    games = spark.read.parquet(src).where("gender = 'M'").distinct()
+    assert seen.count() == games.count()
+
+
+def test_row_hashes_tell_nulls_apart(spark):
+    rows = spark.createDataFrame([(1, None, 2), (1, 2, None), (None, 1, 2), (1, 2, 2), (None, None, None), (1, 2, None)], "a int, b int, c int")
+    assert rows.select(*refresh.row_hashes(rows).values()).distinct().count() == 5
