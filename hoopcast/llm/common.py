@@ -40,20 +40,25 @@ class Scratch:
     def __init__(self, spark: SparkSession):
         self.spark, self.paths = spark, {}
 
-    def write(self, df: DataFrame) -> DataFrame:
+    def write(self, df: DataFrame, *folders: str) -> DataFrame:
+        """``df`` as a table, with a folder for each value of the columns ``folders``."""
         path = fresh_path(self.spark, "scratch")
-        df.write.option("compression", "zstd").parquet(path)
+        df.write.option("compression", "zstd").partitionBy(*folders).parquet(path)
         table = self.spark.read.schema(df.schema).parquet(path)
         self.paths[id(table)] = table, path
         return table
 
-    def drop(self, *tables: DataFrame) -> None:
-        """Delete tables that this object wrote, and let Spark delete what was exchanged for them."""
+    def path(self, table: DataFrame) -> str:
+        return self.paths[id(table)][1]
+
+    def clear(self) -> None:
+        """Delete the tables that this object wrote, and let Spark delete what was exchanged for them."""
         from pyarrow import fs
 
-        for table in tables:
-            system, folder = fs.FileSystem.from_uri(self.paths.pop(id(table))[1])
+        for _, path in self.paths.values():
+            system, folder = fs.FileSystem.from_uri(path)
             system.delete_dir(folder)
+        self.paths.clear()
         free_exchanges(self.spark)
 
 

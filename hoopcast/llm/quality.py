@@ -38,8 +38,8 @@ PRIOR_WORDS = 20
 MIN_TRUSTED = 50
 #: The most frequent n-grams, which every task looks up by itself, so that no shard is asked for them over and over.
 FREQUENT = 100_000
-#: N-grams of a shard, and shards at least.
-SHARD_GRAMS, MIN_SHARDS = 2_000_000, 24
+#: Characters of training text for each shard, and shards at least.
+SHARD_CHARS, MIN_SHARDS = 6_000_000, 25
 #: Blocks of documents at most, and documents that are worth one.
 BLOCKS, BLOCK_DOCS = 8, 25_000
 #: Words whose n-grams are packed at once.
@@ -50,77 +50,160 @@ PACKED = "shard int, row long, doc_id long, lang string, n_words long, surprise
 SCORED = "row long, doc_id long, lang string, n_words long, surprise double"
 
 
-class _Hashes(dict):
-    """64-bit hashes of words, remembered for as many as fit."""
+class _Ids(dict):
+    """Words as 32 bits of their hash, remembered for as many as fit. Of a million
+    different words, about 100 share their number with another."""
 
     def __missing__(self, word: str) -> int:
         import xxhash
 
         if len(self) >= 500_000:
             self.clear()
-        self[word] = value = xxhash.xxh64_intdigest(word.encode("utf-8", "surrogatepass"))
+        self[word] = value = xxhash.xxh64_intdigest(word.encode("utf-8", "surrogatepass")) & 0xFFFFFFFF
         return value
 
 
-def _hashed(words: list[str], hashes: _Hashes) -> np.ndarray:
-    """Word hashes behind two start marks."""
-    return np.fromiter((START, START, *map(hashes.__getitem__, words)), np.uint64, len(words) + 2)
+def _numbered(words: list[str], ids: _Ids) -> np.ndarray:
+    """Words as numbers, behind two start marks."""
+    return np.fromiter((START, START, *map(ids.__getitem__, words)), np.uint64, len(words) + 2)
 
 
 def _pairs(words: np.ndarray) -> np.ndarray:
-    """A hash of each word and the next."""
-    mixed = (words[:-1] * np.uint64(0x9E3779B97F4A7C15)) ^ (words[1:] + np.uint64(0x632BE59BD9B4E019))
+    """Each word and the next in 64 bits."""
+    return (words[:-1] << np.uint64(32)) | words[1:]
+
+
+def _triples(pairs: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """A hash of each pair and the word behind it."""
+    mixed = (pairs * np.uint64(0x9E3779B97F4A7C15)) ^ (last.astype(np.uint64) + np.uint64(0x632BE59BD9B4E019))
     mixed = (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
     return mixed ^ (mixed >> np.uint64(32))
 
 
-def _triples(pairs: np.ndarray) -> np.ndarray:
-    """A hash of each pair and the next; ``TRIPLE`` is the same in SQL."""
-    return pairs[:-1] ^ ((pairs[1:] << np.uint64(1)) | (pairs[1:] >> np.uint64(63)))
+def _shard(grams: np.ndarray, shards: int) -> np.ndarray:
+    """The shard of a word or pair; ``SHARD`` is the same in SQL. A triple is where
+    its last two words are. An odd number of shards spreads the pairs of any one word."""
+    return ((grams >> np.uint64(1)) % np.uint64(shards)).astype(np.uint16 if shards < 1 << 16 else np.int64)
+
+
+SHARD = "cast(pmod(shiftrightunsigned(gram, 1), {}) as int)"
 
 
-TRIPLE = "context ^ (shiftleft(rest, 1) | shiftrightunsigned(rest, 63))"
+def _dealt(shard: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
+    """A row for each shard, with its part of every column packed into bytes."""
+    order, ends = np.argsort(shard, kind="stable"), np.cumsum(np.bincount(shard))
+    some = np.flatnonzero(np.diff(ends, prepend=0))
+    starts = np.r_[0, ends][some]
+    packed = [pa.array([c[a:b].tobytes() for a, b in zip(starts, ends[some])], pa.binary()) for c in (x[order] for x in columns)]
+    return pa.RecordBatch.from_arrays([pa.array(some, pa.int32()), *packed], ["shard", *"abcd"[: len(columns)]])
 
 
-def _trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    hashes = _Hashes()
+def _by_shard(batches: Iterator[pa.RecordBatch], *kinds: type) -> Iterator[tuple[int, list[np.ndarray]]]:
+    """Each shard's whole columns, from packed rows in the order of shards."""
+    shard, parts = None, []
     for batch in batches:
-        for text in batch.column(0):
-            pairs = _pairs(_hashed((text.as_py() or "").split(), hashes)).view(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(pairs[:-1]), pa.array(pairs[1:])], ["context", "rest"])
+        for k, *packed in zip(*batch.columns):
+            if k.as_py() != shard:
+                if parts:
+                    yield shard, [np.concatenate(x) for x in zip(*parts)]
+                shard, parts = k.as_py(), []
+            parts.append([np.frombuffer(x.as_buffer(), kind) for x, kind in zip(packed, kinds)])
+    if parts:
+        yield shard, [np.concatenate(x) for x in zip(*parts)]
+
 
+def _shard_table(path: str, shard: int, columns: list[str]) -> pa.Table | None:
+    system, folder = fs.FileSystem.from_uri(path)
+    folder = f"{folder}/shard={shard}"
+    if system.get_file_info(folder).type != fs.FileType.Directory:
+        return None
+    return ds.dataset(folder, filesystem=system, format="parquet").to_table(columns)
+
+
+def _counted(contexts: np.ndarray, last: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Different trigrams in order, with the sums of their counts."""
+    order = np.lexsort((last, contexts))
+    contexts, last = contexts[order], last[order]
+    starts = np.flatnonzero(np.r_[True, (contexts[1:] != contexts[:-1]) | (last[1:] != last[:-1])])
+    return contexts[starts], last[starts], np.add.reduceat(n[order], starts)
+
+
+def _trigrams(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.RecordBatch]:
+    """Trigrams counted within some texts at a time, dealt out by their first two words."""
+    ids, held, n = _Ids(), [], 0
+
+    def counted() -> pa.RecordBatch:
+        contexts = np.concatenate([_pairs(words)[:-1] for words in held])
+        last = np.concatenate([words[2:] for words in held]).astype(np.uint32)
+        contexts, last, counts = _counted(contexts, last, np.ones(len(last), np.int64))
+        return _dealt(_shard(contexts, shards), contexts, last, counts)
 
-def _bigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    hashes = _Hashes()
     for batch in batches:
         for text in batch.column(0):
-            words = _hashed((text.as_py() or "").split(), hashes)
-            columns = (_pairs(words)[1:], words[1:-1], words[2:])
-            yield pa.RecordBatch.from_arrays([pa.array(x.view(np.int64)) for x in columns], ["gram", "context", "rest"])
+            words = (text.as_py() or "").split()
+            if words:
+                held.append(_numbered(words, ids))
+                n += len(words)
+            if n >= PACKED_WORDS:
+                yield counted()
+                held, n = [], 0
+    if held:
+        yield counted()
+
 
+def _summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for shard, columns in _by_shard(batches, np.uint64, np.uint32, np.int64):
+        contexts, last, n = _counted(*columns)
+        yield pa.RecordBatch.from_arrays([pa.array(np.full(len(n), shard, np.int32)), pa.array(contexts.view(np.int64)), pa.array(last.astype(np.int64)), pa.array(n)], ["shard", "context", "last", "n"])
 
-def _discount(counts: DataFrame) -> Column:
+
+def _ratios(batches: Iterator[pa.RecordBatch], path: str, shards: int, discounts: list[float]) -> Iterator[pa.RecordBatch]:
+    """Of each whole shard of counted trigrams: the trigrams, dealt out by their last
+    two words, with their own share of the context's probability for one of the share left to
+    shorter n-grams; and the contexts, with a count of 0 and the logarithm of the share left."""
+    for batch in batches:
+        for shard in batch.column(0).to_pylist():
+            table = _shard_table(path, shard, ["context", "last", "n"])
+            if table is None or not len(table):
+                continue
+            contexts, last, n = (table.column(c).to_numpy() for c in ("context", "last", "n"))
+            order = np.argsort(contexts, kind="stable")
+            contexts, last, n = contexts[order].view(np.uint64), last[order].astype(np.uint64), n[order]
+            off = np.array(discounts)[np.minimum(n, 3) - 1]
+            starts = np.flatnonzero(np.r_[True, contexts[1:] != contexts[:-1]])
+            left = np.add.reduceat(off, starts)
+            ratio = (n - off) / np.repeat(left, np.diff(np.r_[starts, len(n)]))
+            rest = (contexts << np.uint64(32)) | last
+            yield _dealt(_shard(rest, shards), rest, _triples(contexts, last), ratio.astype(np.float32), n)
+            contexts, left = contexts[starts], np.log(left / np.add.reduceat(n, starts))
+            yield _dealt(_shard(contexts, shards), contexts, contexts, left.astype(np.float32), np.zeros(len(left), np.int64))
+
+
+def _weighted(batches: Iterator[pa.RecordBatch], path: str) -> Iterator[pa.RecordBatch]:
+    """Weights of trigrams and their contexts, by the probabilities of pairs in the same shard."""
+    for shard, (rest, grams, value, n) in _by_shard(batches, np.uint64, np.uint64, np.float32, np.int64):
+        # Only pairs have a probability here; a repeated task may find rows that its first attempt's peers added.
+        table = _shard_table(path, shard, ["gram", "p"])
+        pairs, p = (np.zeros(0, np.uint64), np.zeros(0)) if table is None else (table.column("gram").to_numpy().view(np.uint64), table.column("p").to_numpy())
+        pairs, p = np.r_[pairs[p > 0], np.uint64(0)], np.r_[p[p > 0], 1.0]
+        order = np.argsort(pairs)
+        below = p[order][np.minimum(np.searchsorted(pairs, rest, sorter=order), len(pairs) - 1)]
+        own = np.where(n > 0, np.log1p(value / below), 0).astype(np.float32)
+        columns = (np.full(len(n), shard, np.int32), grams.view(np.int64), n, own, np.where(n > 0, np.float32(0), value), np.zeros(len(n), np.float32))
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["shard", "gram", "n", "own", "next", "p"])
+
+
+def _discounts(counts: DataFrame) -> list[float]:
+    """What is taken off counts of 1, 2 and more."""
     seen = dict(counts.where("n <= 4").groupBy("n").count().collect())
     n1, n2, n3, n4 = (max(seen.get(i, 0), 1) for i in range(1, 5))
     y = n1 / (n1 + 2 * n2)
     # Kept between 0 and the count itself where few counts are seen.
-    off = [min(max(i - (i + 1) * y * b / a, 0.1), i - 0.1) for i, (a, b) in enumerate([(n1, n2), (n2, n3), (n3, n4)], 1)]
-    return F.when(F.col("n") == 1, off[0]).when(F.col("n") == 2, off[1]).otherwise(off[2])
+    return [min(max(i - (i + 1) * y * b / a, 0.1), i - 0.1) for i, (a, b) in enumerate([(n1, n2), (n2, n3), (n3, n4)], 1)]
 
 
-def _interpolated(counts: DataFrame, lower: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
-    """From counts (gram, context, rest, n) and the probabilities ``lower`` (gram, p)
-    of the rests: (gram, n, p, weight), where the weight is what the n-gram adds to
-    the log probability of its rest in its context, and the contexts (context, total, back),
-    whose weight is the logarithm of ``back``."""
-    discount = _discount(counts)
-    sums = scratch.write(counts.groupBy("context").agg(F.sum("n").alias("total"), (F.sum(discount) / F.sum("n")).alias("back")))
-    own = scratch.write(counts.join(sums, "context").select("gram", "rest", "n", "back", ((F.col("n") - discount) / F.col("total")).alias("own")))
-    free_exchanges(counts.sparkSession)
-    grams = own.join(lower.select(F.col("gram").alias("rest"), F.col("p").alias("below")), "rest")
-    grams = scratch.write(grams.select("gram", "n", F.expr("own + back * below").alias("p"), F.expr("log1p(own / (back * below))").alias("weight")))
-    scratch.drop(own)
-    return grams, sums
+def _off(discounts: list[float]) -> Column:
+    return F.when(F.col("n") == 1, discounts[0]).when(F.col("n") == 2, discounts[1]).otherwise(discounts[2])
 
 
 @dataclass
@@ -156,45 +239,52 @@ def _look_up(table: WEIGHTS, grams: np.ndarray, final: np.ndarray) -> tuple[np.n
 
 
 def train(texts: DataFrame) -> KneserNey:
-    """The model of all ``texts`` (one column)."""
+    """The model of all ``texts`` (one column).
+
+    Trigrams are counted in shards of their first two words, where the sums of
+    their contexts need no exchange. Shorter n-grams follow from them, as they
+    count in how many different contexts they occur. Then each trigram goes to the
+    shard of its last two words, where it meets the probability it falls back on.
+    """
     spark = texts.sparkSession
-    scratch = Scratch(spark)
-    texts = scratch.write(texts)
-    one_more = F.count(F.lit(1)).alias("n")
-    three = scratch.write(texts.mapInArrow(_trigrams, "context long, rest long").groupBy("context", "rest").agg(one_more))
-    # Lower orders count in how many different contexts an n-gram occurs.
-    parts = texts.mapInArrow(_bigrams, "gram long, context long, rest long").distinct()
-    two = scratch.write(parts.join(three.groupBy(F.col("rest").alias("gram")).agg(one_more), "gram"))
-    one = scratch.write(two.groupBy(F.col("rest").alias("gram")).agg(one_more))
-    n_grams = three.count() + 2 * two.count()
-    del parts
-    scratch.drop(texts)
-
-    discount = _discount(one)
-    words, total, back = one.agg(one_more, F.coalesce(F.sum("n"), F.lit(1)), F.coalesce(F.sum(discount) / F.sum("n"), F.lit(1.0))).first()
-    unknown = back / (words + 1)
-    shards, path = max(MIN_SHARDS, math.ceil(n_grams / SHARD_GRAMS)), fresh_path(spark, "ngrams")
+    scratch, path = Scratch(spark), fresh_path(spark, "ngrams")
+    chars = texts.agg(F.sum(F.length(texts.columns[0]).cast("long"))).first()[0] or 0
+    shards = max(MIN_SHARDS, math.ceil(chars / SHARD_CHARS)) | 1
+
+    def sharded(packed: DataFrame) -> DataFrame:
+        return packed.repartition(shards, "shard").sortWithinPartitions("shard")
 
-    def deal(rows: DataFrame, own: str, after: str) -> None:
-        """Add rows to the shards: the weights of n-grams and of contexts."""
-        rows = rows.select("gram", F.expr(own).cast("float").alias("own"), F.expr(after).cast("float").alias("next"), "n")
-        rows = rows.withColumn("shard", F.expr(f"cast(pmod(shiftrightunsigned(gram, 1), {shards}) as int)"))
-        rows.repartition(shards, "shard").write.mode("append").option("compression", "zstd").partitionBy("shard").parquet(path)
+    def deal(rows: DataFrame) -> None:
+        rows.write.mode("append").option("compression", "zstd").partitionBy("shard").parquet(path)
         free_exchanges(spark)
 
-    p1 = one.select("gram", "n", ((F.col("n") - discount) / total + unknown).alias("p"))
-    deal(p1, f"ln(p / {unknown!r}D)", "0")
-    p2, contexts = _interpolated(two, p1, scratch)
-    scratch.drop(one, two)
-    deal(p2, "weight", "0")
-    deal(contexts.selectExpr("context as gram", "back", "0L as n"), "0", "ln(back)")
-    scratch.drop(contexts)
-    p3, contexts = _interpolated(three.withColumn("gram", F.expr(TRIPLE)), p2, scratch)
-    scratch.drop(three, p2)
-    deal(p3, "weight", "0")
-    scratch.drop(p3)
-    deal(contexts.selectExpr("context as gram", "back", "0L as n"), "0", "ln(back)")
-    scratch.drop(contexts)
+    packed = texts.mapInArrow(partial(_trigrams, shards=shards), "shard int, a binary, b binary, c binary")
+    three = scratch.write(sharded(packed).mapInArrow(_summed, "shard int, context long, last long, n long"), "shard")
+    free_exchanges(spark)
+    one_more = F.count(F.lit(1)).alias("n")
+    two = scratch.write(three.groupBy(F.expr("shiftleft(context, 32) | last").alias("gram")).agg(one_more))
+    free_exchanges(spark)
+    two = two.select("gram", "n", F.expr("shiftrightunsigned(gram, 32)").alias("context"), F.expr("gram & 4294967295L").alias("last"))
+    one = scratch.write(two.groupBy(F.col("last").alias("gram")).agg(one_more))
+
+    off = _off(_discounts(one))
+    words, total, back = one.agg(one_more, F.coalesce(F.sum("n"), F.lit(1)), F.coalesce(F.sum(off) / F.sum("n"), F.lit(1.0))).first()
+    unknown = back / (words + 1)
+    p1 = one.select("gram", "n", ((F.col("n") - off) / total + unknown).alias("p"))
+    off = _off(_discounts(two))
+    contexts = scratch.write(two.groupBy("context").agg(F.sum("n").alias("total"), (F.sum(off) / F.sum("n")).alias("back")))
+    pairs = two.join(contexts, "context").join(p1.select(F.col("gram").alias("last"), F.col("p").alias("below")), "last")
+    pairs = pairs.select("gram", "n", ((F.col("n") - off) / F.col("total")).alias("own"), (F.col("back") * F.col("below")).alias("rest"))
+    rows = pairs.selectExpr("gram", "n", "log1p(own / rest) as own", "0D as next", "own + rest as p")
+    rows = rows.unionByName(p1.selectExpr("gram", "n", f"ln(p / {unknown!r}D) as own", "0D as next", "0D as p"))
+    rows = rows.unionByName(contexts.selectExpr("context as gram", "0L as n", "0D as own", "ln(back) as next", "0D as p"))
+    rows = rows.select("gram", "n", *(F.col(c).cast("float").alias(c) for c in ("own", "next", "p")), F.expr(SHARD.format(shards)).alias("shard"))
+    deal(rows.repartition(shards, "shard"))
+    discounts = _discounts(three)
+    packed = spark.range(0, shards, 1, shards).mapInArrow(
+        partial(_ratios, path=scratch.path(three), shards=shards, discounts=discounts), "shard int, a binary, b binary, c binary, d binary")
+    deal(sharded(packed).mapInArrow(partial(_weighted, path=path), "shard int, gram long, n long, own float, next float, p float"))
+    scratch.clear()
 
     table = spark.read.schema("gram long, n long, own float, next float, shard int").parquet(path)
     most = table.orderBy(F.desc("n"), "gram").limit(FREQUENT).select("gram").distinct()
@@ -205,21 +295,22 @@ def _packed(batches: Iterator[pa.RecordBatch], model: Broadcast) -> Iterator[pa.
     """A row for each document, with the weights of frequent n-grams, and rows of
     the other n-grams for each shard: ``places`` has twice the document's place in
     ``rows``, plus one for n-grams that end it."""
-    hashes, schema, held, words_held = _Hashes(), pa.schema([
+    known, schema, held, words_held = _Ids(), pa.schema([
         ("shard", pa.int32()), ("row", pa.int64()), ("doc_id", pa.int64()), ("lang", pa.string()), ("n_words", pa.int64()), ("surprise", pa.float64()),
         ("rows", pa.binary()), ("places", pa.binary()), ("grams", pa.binary())]), [], 0
     frequent, shards, unknown = model.value.frequent, model.value.shards, model.value.unknown
 
     def packed() -> pa.RecordBatch:
         grams = np.concatenate([x for *_, parts in held for x in parts])
+        # A trigram is asked for where its last two words are.
+        shard = _shard(np.concatenate([x for *_, (words, pairs, _) in held for x in (words, pairs, pairs[1:])]), shards)
         sizes = np.array([[len(x) for x in parts] for *_, parts in held])
         places = np.repeat(np.repeat(np.arange(len(held), dtype=np.uint32) * 2, 3), sizes.ravel())
         places[np.cumsum(sizes.ravel())[sizes.ravel() > 0] - 1] += 1
         found, weight = _look_up(frequent, grams, places % 2 == 1)
         sums = np.bincount(places[found] // 2, weight, len(held))
         rows = [{"shard": row % shards, "row": row, "doc_id": id_, "lang": lang, "n_words": n, "surprise": -n * unknown - sums[i]} for i, (row, id_, lang, n, _) in enumerate(held)]
-        grams, places = grams[~found], places[~found]
-        shard = ((grams >> np.uint64(1)) % np.uint64(shards)).astype(np.uint16 if shards < 1 << 16 else np.int64)
+        grams, places, shard = grams[~found], places[~found], shard[~found]
         order = np.argsort(shard, kind="stable")
         grams, places, ends = grams[order], places[order], np.cumsum(np.bincount(shard, minlength=shards))
         numbers = np.array([row for row, *_ in held], np.int64).tobytes()
@@ -231,11 +322,11 @@ def _packed(batches: Iterator[pa.RecordBatch], model: Broadcast) -> Iterator[pa.
     for batch in batches:
         for row, id_, lang, text in zip(*(batch.column(i) for i in range(4))):
             words = (text.as_py() or "").split()
-            ids = _hashed(words, hashes)
+            ids = _numbered(words, known)
             # A word that repeats the one before counts as unknown, or loops of frequent words would pass for fluent text.
             ids[3:][np.fromiter(map(eq, words[1:], words), bool, max(len(words) - 1, 0))] = UNKNOWN
             pairs = _pairs(ids)
-            held.append((row.as_py(), id_.as_py(), lang.as_py(), len(words), (ids[1:], pairs, _triples(pairs)) if words else (ids[:0],) * 3))
+            held.append((row.as_py(), id_.as_py(), lang.as_py(), len(words), (ids[1:], pairs, _triples(pairs[:-1], ids[2:])) if words else (ids[:0],) * 3))
             words_held += len(words)
             if words_held >= PACKED_WORDS:
                 yield packed()
@@ -246,7 +337,6 @@ def _packed(batches: Iterator[pa.RecordBatch], model: Broadcast) -> Iterator[pa.
 
 def _answered(batches: Iterator[pa.RecordBatch], path: str) -> Iterator[pa.RecordBatch]:
     """Sums of weights by document, from packed rows in the order of shards."""
-    system, folder = fs.FileSystem.from_uri(path)
     loaded, table = None, None
     for batch in batches:
         whole = batch.filter(batch.column("grams").is_null())
@@ -254,9 +344,9 @@ def _answered(batches: Iterator[pa.RecordBatch], path: str) -> Iterator[pa.Recor
         asked = batch.filter(batch.column("grams").is_valid())
         for shard, rows, places, grams in zip(*(asked.column(c) for c in ("shard", "rows", "places", "grams"))):
             if shard.as_py() != loaded:
-                loaded, at = shard.as_py(), f"{folder}/shard={shard.as_py()}"
-                there = system.get_file_info(at).type == fs.FileType.Directory
-                table = _merged(ds.dataset(at, filesystem=system, format="parquet").to_table(["gram", "own", "next"])) if there else (np.zeros(0),) * 3
+                loaded = shard.as_py()
+                table = _shard_table(path, loaded, ["gram", "own", "next"])
+                table = (np.zeros(0),) * 3 if table is None else _merged(table)
             places = np.frombuffer(places.as_buffer(), np.uint32)
             found, weight = _look_up(table, np.frombuffer(grams.as_buffer(), np.uint64), places % 2 == 1)
             rows = np.frombuffer(rows.as_buffer(), np.int64)
