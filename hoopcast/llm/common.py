@@ -51,17 +51,21 @@ class Scratch:
     def path(self, table: DataFrame) -> str:
         return self.paths[id(table)][1]
 
-    def clear(self) -> None:
-        """Delete the tables that this object wrote, and let Spark delete what was exchanged for them."""
-        from pyarrow import fs
-
-        for _, path in self.paths.values():
-            system, folder = fs.FileSystem.from_uri(path)
-            system.delete_dir(folder)
-        self.paths.clear()
+    def clear(self, but: DataFrame | None = None) -> None:
+        """Delete the tables that this object wrote, except one, and let Spark delete what was exchanged for them."""
+        for key in [k for k in self.paths if k != id(but)]:
+            delete_folder(self.paths.pop(key)[1])
         free_exchanges(self.spark)
 
 
+def delete_folder(path: str) -> None:
+    """Delete a folder that the same run made by ``fresh_path``."""
+    from pyarrow import fs
+
+    system, folder = fs.FileSystem.from_uri(path)
+    system.delete_dir(folder)
+
+
 def free_exchanges(spark: SparkSession) -> None:
     """Spark deletes the files of an exchange once nothing in the driver refers to
     it, which a collection of garbage finds out."""

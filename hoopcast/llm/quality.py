@@ -27,7 +27,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hoopcast.llm.common import Scratch, free_exchanges, free_name, read_table, with_columns_of, written
+from hoopcast.llm.common import Scratch, delete_folder, free_exchanges, free_name, read_table, with_columns_of, written
 from hoopcast.session import fresh_path
 
 #: Share of the trusted documents of a language with a lower perplexity than its threshold.
@@ -41,12 +41,13 @@ FREQUENT = 100_000
 #: Characters of training text for each shard, and shards at least.
 SHARD_CHARS, MIN_SHARDS = 6_000_000, 25
 #: Blocks of documents at most, and documents that are worth one.
-BLOCKS, BLOCK_DOCS = 8, 25_000
+BLOCKS, BLOCK_DOCS = 16, 12_500
 #: Words whose n-grams are packed at once.
 PACKED_WORDS = 500_000
 START, UNKNOWN = 1, 2
 WEIGHTS = tuple[np.ndarray, np.ndarray, np.ndarray]
 PACKED = "shard int, row long, doc_id long, lang string, n_words long, surprise double, rows binary, places binary, grams binary"
+WEIGHT_ROWS = "shard int, gram long, n long, own float, next float, p float"
 SCORED = "row long, doc_id long, lang string, n_words long, surprise double"
 
 
@@ -157,40 +158,53 @@ def _summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(np.full(len(n), shard, np.int32)), pa.array(contexts.view(np.int64)), pa.array(last.astype(np.int64)), pa.array(n)], ["shard", "context", "last", "n"])
 
 
-def _ratios(batches: Iterator[pa.RecordBatch], path: str, shards: int, discounts: list[float]) -> Iterator[pa.RecordBatch]:
-    """Of each whole shard of counted trigrams: the trigrams, dealt out by their last
-    two words, with their own share of the context's probability for one of the share left to
-    shorter n-grams; and the contexts, with a count of 0 and the logarithm of the share left."""
+def _contexts(batches: Iterator[pa.RecordBatch], path: str, discounts: list[float]) -> Iterator[tuple]:
+    """Each whole shard of counted trigrams: (shard, contexts, last words, counts, what
+    is taken off each, where a context starts, what is taken off it in all)."""
     for batch in batches:
         for shard in batch.column(0).to_pylist():
             table = _shard_table(path, shard, ["context", "last", "n"])
-            if table is None or not len(table):
-                continue
-            contexts, last, n = (table.column(c).to_numpy() for c in ("context", "last", "n"))
-            order = np.argsort(contexts, kind="stable")
-            contexts, last, n = contexts[order].view(np.uint64), last[order].astype(np.uint64), n[order]
-            off = np.array(discounts)[np.minimum(n, 3) - 1]
-            starts = np.flatnonzero(np.r_[True, contexts[1:] != contexts[:-1]])
-            left = np.add.reduceat(off, starts)
-            ratio = (n - off) / np.repeat(left, np.diff(np.r_[starts, len(n)]))
-            rest = (contexts << np.uint64(32)) | last
-            yield _dealt(_shard(rest, shards), rest, _triples(contexts, last), ratio.astype(np.float32), n)
-            contexts, left = contexts[starts], np.log(left / np.add.reduceat(n, starts))
-            yield _dealt(_shard(contexts, shards), contexts, contexts, left.astype(np.float32), np.zeros(len(left), np.int64))
+            if table is not None and len(table):
+                contexts, last, n = (table.column(c).to_numpy() for c in ("context", "last", "n"))
+                order = np.argsort(contexts, kind="stable")
+                contexts, last, n = contexts[order].view(np.uint64), last[order].astype(np.uint64), n[order]
+                off = np.array(discounts)[np.minimum(n, 3) - 1]
+                starts = np.flatnonzero(np.r_[True, contexts[1:] != contexts[:-1]])
+                yield shard, contexts, last, n, off, starts, np.add.reduceat(off, starts)
+
+
+def _weights(shard: int, grams: np.ndarray, n: np.ndarray, own: np.ndarray, after: np.ndarray) -> pa.RecordBatch:
+    """Rows of the model's table; only pairs have a probability there."""
+    columns = (np.full(len(n), shard, np.int32), grams.view(np.int64), n, own.astype(np.float32), after.astype(np.float32), np.zeros(len(n), np.float32))
+    return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["shard", "gram", "n", "own", "next", "p"])
+
+
+def _shares_left(batches: Iterator[pa.RecordBatch], path: str, discounts: list[float]) -> Iterator[pa.RecordBatch]:
+    """Weights of trigrams' contexts: the logarithm of the share left to shorter n-grams."""
+    for shard, contexts, _, n, _, starts, left in _contexts(batches, path, discounts):
+        none = np.zeros(len(starts), np.int64)
+        yield _weights(shard, contexts[starts], none, none, np.log(left / np.add.reduceat(n, starts)))
+
+
+def _ratios(batches: Iterator[pa.RecordBatch], path: str, shards: int, discounts: list[float]) -> Iterator[pa.RecordBatch]:
+    """Trigrams, dealt out by their last two words, with their own share of the
+    context's probability for one of the share left to shorter n-grams."""
+    for _, contexts, last, n, off, starts, left in _contexts(batches, path, discounts):
+        ratio = (n - off) / np.repeat(left, np.diff(np.r_[starts, len(n)]))
+        rest = (contexts << np.uint64(32)) | last
+        yield _dealt(_shard(rest, shards), (contexts >> np.uint64(32)).astype(np.uint32), rest, ratio.astype(np.float32), n)
 
 
 def _weighted(batches: Iterator[pa.RecordBatch], path: str) -> Iterator[pa.RecordBatch]:
-    """Weights of trigrams and their contexts, by the probabilities of pairs in the same shard."""
-    for shard, (rest, grams, value, n) in _by_shard(batches, np.uint64, np.uint64, np.float32, np.int64):
-        # Only pairs have a probability here; a repeated task may find rows that its first attempt's peers added.
+    """Weights of trigrams, by the probabilities of pairs in the same shard."""
+    for shard, (first, rest, ratio, n) in _by_shard(batches, np.uint32, np.uint64, np.float32, np.int64):
         table = _shard_table(path, shard, ["gram", "p"])
-        pairs, p = (np.zeros(0, np.uint64), np.zeros(0)) if table is None else (table.column("gram").to_numpy().view(np.uint64), table.column("p").to_numpy())
-        pairs, p = np.r_[pairs[p > 0], np.uint64(0)], np.r_[p[p > 0], 1.0]
+        pairs, p = table.column("gram").to_numpy().view(np.uint64), table.column("p").to_numpy()
+        pairs, p = pairs[p > 0], p[p > 0]
         order = np.argsort(pairs)
-        below = p[order][np.minimum(np.searchsorted(pairs, rest, sorter=order), len(pairs) - 1)]
-        own = np.where(n > 0, np.log1p(value / below), 0).astype(np.float32)
-        columns = (np.full(len(n), shard, np.int32), grams.view(np.int64), n, own, np.where(n > 0, np.float32(0), value), np.zeros(len(n), np.float32))
-        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["shard", "gram", "n", "own", "next", "p"])
+        below = p[order][np.searchsorted(pairs, rest, sorter=order)]
+        grams = _triples((first.astype(np.uint64) << np.uint64(32)) | (rest >> np.uint64(32)), rest & np.uint64(0xFFFFFFFF))
+        yield _weights(shard, grams, n, np.log1p(ratio / below), np.zeros(len(n)))
 
 
 def _discounts(counts: DataFrame) -> list[float]:
@@ -280,10 +294,12 @@ def train(texts: DataFrame) -> KneserNey:
     rows = rows.unionByName(contexts.selectExpr("context as gram", "0L as n", "0D as own", "ln(back) as next", "0D as p"))
     rows = rows.select("gram", "n", *(F.col(c).cast("float").alias(c) for c in ("own", "next", "p")), F.expr(SHARD.format(shards)).alias("shard"))
     deal(rows.repartition(shards, "shard"))
-    discounts = _discounts(three)
-    packed = spark.range(0, shards, 1, shards).mapInArrow(
-        partial(_ratios, path=scratch.path(three), shards=shards, discounts=discounts), "shard int, a binary, b binary, c binary, d binary")
-    deal(sharded(packed).mapInArrow(partial(_weighted, path=path), "shard int, gram long, n long, own float, next float, p float"))
+    del two, one, p1, contexts, pairs, rows
+    scratch.clear(but=three)
+    each, known = spark.range(0, shards, 1, shards), {"path": scratch.path(three), "discounts": _discounts(three)}
+    deal(each.mapInArrow(partial(_shares_left, **known), WEIGHT_ROWS))
+    packed = each.mapInArrow(partial(_ratios, shards=shards, **known), "shard int, a binary, b binary, c binary, d binary")
+    deal(sharded(packed).mapInArrow(partial(_weighted, path=path), WEIGHT_ROWS))
     scratch.clear()
 
     table = spark.read.schema("gram long, n long, own float, next float, shard int").parquet(path)
@@ -389,6 +405,7 @@ def judge(docs: DataFrame, labels: DataFrame, trusted_share: float = TRUSTED_SHA
     half = F.pmod(F.xxhash64("_trusted"), F.lit(2))
     model = train(docs.join(trusted.where(half == 0), F.col("doc_id") == F.col("_trusted"), "left_semi").select("text"))
     scored = surprises(docs, model)
+    delete_folder(model.path)
     held_out = written(scored.join(trusted.where(half == 1), F.col("doc_id") == F.col("_trusted"), "left_semi"))
 
     overall = held_out.agg(F.sum("surprise") / F.greatest(F.sum("n_words"), F.lit(1))).first()[0] or 0.0
