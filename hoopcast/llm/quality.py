@@ -262,6 +262,9 @@ def train(texts: DataFrame) -> KneserNey:
     """
     spark = texts.sparkSession
     scratch, path = Scratch(spark), fresh_path(spark, "ngrams")
+    # Kept first, as choosing them may have sent the texts through an exchange.
+    texts = scratch.write(texts)
+    free_exchanges(spark)
     chars = texts.agg(F.sum(F.length(texts.columns[0]).cast("long"))).first()[0] or 0
     shards = max(MIN_SHARDS, math.ceil(chars / SHARD_CHARS)) | 1
 
@@ -274,7 +277,7 @@ def train(texts: DataFrame) -> KneserNey:
 
     packed = texts.mapInArrow(partial(_trigrams, shards=shards), "shard int, a binary, b binary, c binary")
     three = scratch.write(sharded(packed).mapInArrow(_summed, "shard int, context long, last long, n long"), "shard")
-    free_exchanges(spark)
+    scratch.clear(but=three)
     one_more = F.count(F.lit(1)).alias("n")
     two = scratch.write(three.groupBy(F.expr("shiftleft(context, 32) | last").alias("gram")).agg(one_more))
     free_exchanges(spark)
