@@ -40,6 +40,8 @@ MIN_TRUSTED = 50
 FREQUENT = 100_000
 #: Characters of training text for each shard, and shards at least.
 SHARD_CHARS, MIN_SHARDS = 6_000_000, 25
+#: Parts in which n-grams meet the shorter ones they fall back on, which bounds the disk that their exchanges take.
+PARTS = 4
 #: Blocks of documents at most, and documents that are worth one.
 BLOCKS, BLOCK_DOCS = 16, 12_500
 #: Words whose n-grams are packed at once.
@@ -186,13 +188,15 @@ def _shares_left(batches: Iterator[pa.RecordBatch], path: str, discounts: list[f
         yield _weights(shard, contexts[starts], none, none, np.log(left / np.add.reduceat(n, starts)))
 
 
-def _ratios(batches: Iterator[pa.RecordBatch], path: str, shards: int, discounts: list[float]) -> Iterator[pa.RecordBatch]:
-    """Trigrams, dealt out by their last two words, with their own share of the
-    context's probability for one of the share left to shorter n-grams."""
+def _ratios(batches: Iterator[pa.RecordBatch], path: str, shards: int, part: int, discounts: list[float]) -> Iterator[pa.RecordBatch]:
+    """Trigrams of one part, dealt out by their last two words, with their own share of
+    the context's probability for one of the share left to shorter n-grams."""
     for _, contexts, last, n, off, starts, left in _contexts(batches, path, discounts):
         ratio = (n - off) / np.repeat(left, np.diff(np.r_[starts, len(n)]))
         rest = (contexts << np.uint64(32)) | last
-        yield _dealt(_shard(rest, shards), (contexts >> np.uint64(32)).astype(np.uint32), rest, ratio.astype(np.float32), n)
+        shard = _shard(rest, shards)
+        columns = (shard, (contexts >> np.uint64(32)).astype(np.uint32), rest, ratio.astype(np.float32), n)
+        yield _dealt(*(c[shard % PARTS == part] for c in columns))
 
 
 def _weighted(batches: Iterator[pa.RecordBatch], path: str) -> Iterator[pa.RecordBatch]:
@@ -296,13 +300,15 @@ def train(texts: DataFrame) -> KneserNey:
     rows = rows.unionByName(p1.selectExpr("gram", "n", f"ln(p / {unknown!r}D) as own", "0D as next", "0D as p"))
     rows = rows.unionByName(contexts.selectExpr("context as gram", "0L as n", "0D as own", "ln(back) as next", "0D as p"))
     rows = rows.select("gram", "n", *(F.col(c).cast("float").alias(c) for c in ("own", "next", "p")), F.expr(SHARD.format(shards)).alias("shard"))
-    deal(rows.repartition(shards, "shard"))
+    for part in range(PARTS):
+        deal(rows.where(F.col("shard") % PARTS == part).repartition(shards, "shard"))
     del two, one, p1, contexts, pairs, rows
     scratch.clear(but=three)
     each, known = spark.range(0, shards, 1, shards), {"path": scratch.path(three), "discounts": _discounts(three)}
     deal(each.mapInArrow(partial(_shares_left, **known), WEIGHT_ROWS))
-    packed = each.mapInArrow(partial(_ratios, shards=shards, **known), "shard int, a binary, b binary, c binary, d binary")
-    deal(sharded(packed).mapInArrow(partial(_weighted, path=path), WEIGHT_ROWS))
+    for part in range(PARTS):
+        packed = each.mapInArrow(partial(_ratios, shards=shards, part=part, **known), "shard int, a binary, b binary, c binary, d binary")
+        deal(sharded(packed).mapInArrow(partial(_weighted, path=path), WEIGHT_ROWS))
     scratch.clear()
 
     table = spark.read.schema("gram long, n long, own float, next float, shard int").parquet(path)
