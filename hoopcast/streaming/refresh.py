@@ -24,12 +24,12 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hoopcast.operators import feed as fd
 from hoopcast.operators.features import training_rows
-from hoopcast.operators.games import TRAINING_SEASONS, mirror_results
+from hoopcast.operators.games import TRAINING_SEASONS, mirror_results, row_hashes
 from hoopcast.schemas import FEED_RESULTS_DDL, GAME_RESULTS_DDL, TEAM_BOXSCORES_DDL, mean_names
 from hoopcast.session import fresh_path, shared_dir, table_path
 from hoopcast.sources.sinks import replace_partitions
@@ -132,13 +132,6 @@ def training_refresh_stream(spark: SparkSession, source: str, gender: str = "M",
     return spark.read.parquet(out_path).select("gender", *TRAINING_HEAD, *TRAINING_FEATURES)
 
 
-def row_hashes(df: DataFrame) -> dict[str, Column]:
-    """Two 64-bit hashes of all columns, which tell distinct rows apart. Hashing
-    passes over NULLs, so where they are is hashed too."""
-    values = [*[F.col(c) for c in df.columns], *[F.col(c).isNull() for c in df.columns]]
-    return {"row_hash_1": F.xxhash64(*values), "row_hash_2": F.xxhash64(F.lit(1), *values)}
-
-
 def season_means_stream(spark: SparkSession, source: str, gender: str = "M", base: str | None = None,
                         files_per_trigger: int | None = None, checkpoint: str | None = None) -> DataFrame:
     """Maintain each team's season means and distinct game count from a
