@@ -99,9 +99,11 @@ def feed_results_stream(spark: SparkSession, source: str, base: str | None = Non
     def build(rows: DataFrame) -> DataFrame:
         return fd.feed_to_results(rows)
 
+    # Staging sorts its rows by season; names, colours and links would be most of them.
+    rows = source_stream(spark, source, TEAM_BOXSCORES_DDL, files_per_trigger).select(*fd.RESULT_SOURCES)
+    ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema)
     run_partition_refresh(
-        source_stream(spark, source, TEAM_BOXSCORES_DDL, files_per_trigger),
-        f"{base}/staged", out_path, TEAM_BOXSCORES_DDL, ["season"], ["game_id", "team_id"], build,
+        rows, f"{base}/staged", out_path, ddl, ["season"], ["game_id", "team_id"], build,
         checkpoint or f"{base}/_checkpoint",
     )
     cols = [f.split(" ")[0] for f in FEED_RESULTS_DDL.split(", ")]

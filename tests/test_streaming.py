@@ -38,6 +38,9 @@ def test_feed_stream_with_restart(spark, sf001, scratch):
     split_into(src, landing, 6, 3, 6)
     out = refresh.feed_results_stream(spark, landing, base=base, files_per_trigger=1)
     assert same_rows(out, feed.feed_results(spark, sf001))
+    # Sorting whole feed rows by season takes several times the memory.
+    staged = spark.read.parquet(f"{base}/staged").columns
+    assert "team_score" in staged and not {"team_logo", "team_display_name", "opponent_team_name"} & set(staged)
 
 
 def test_training_stream_with_restart(spark, sf001, scratch):
